@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _ranges(df: DataFrame, sort_cols: Sequence[str], num_ranges: int | None) -> DataFrame:
+def _ranges(df: DataFrame, sort_cols: Sequence[str], num_ranges: int | None,
+            name: str = "__range") -> DataFrame:
     n = num_ranges or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartitionByRange(n, *sort_cols).withColumn("__range", F.spark_partition_id())
+    return df.repartitionByRange(n, *sort_cols).withColumn(name, F.spark_partition_id())
 
 
 def sequence_lag(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str,
@@ -29,24 +30,24 @@ def sequence_lag(df: DataFrame, keys: Sequence[str], order: Sequence[str], value
     a null key are not sequenced and get a null ``out``.
     """
     keys, order = list(keys), list(order)
-    ranged = _ranges(df, keys + order, num_ranges)
-    w = Window.partitionBy("__range", *keys).orderBy(*order)
-    local = ranged.withColumns({out: F.lag(value).over(w), "__first": F.row_number().over(w) == 1})
+    ranged = _ranges(df, keys + order, num_ranges, "__sl_range")
+    w = Window.partitionBy("__sl_range", *keys).orderBy(*order)
+    local = ranged.withColumns({out: F.lag(value).over(w), "__sl_first": F.row_number().over(w) == 1})
     # Last row of every range, and for each range the last row of the nearest non-empty range before it.
-    tail = ranged.groupBy("__range").agg(F.max(F.struct(*keys, *order, value)).alias("__last"))
-    bounds = tail.select("__range", F.lag("__last").over(Window.orderBy("__range")).alias("__prev"))
-    joined = local.join(F.broadcast(bounds), "__range", "left")
+    tail = ranged.groupBy("__sl_range").agg(F.max(F.struct(*keys, *order, value)).alias("__sl_last"))
+    bounds = tail.select("__sl_range", F.lag("__sl_last").over(Window.orderBy("__sl_range")).alias("__sl_prev"))
+    joined = local.join(F.broadcast(bounds), "__sl_range", "left")
     same_key = None
     for k in keys:
-        eq = F.col(f"__prev.{k}") == F.col(k)
+        eq = F.col(f"__sl_prev.{k}") == F.col(k)
         same_key = eq if same_key is None else same_key & eq
-    carried = F.when(F.col("__first") & F.coalesce(same_key, F.lit(False)), F.col(f"__prev.{value}"))
-    fixed = joined.withColumn(out, F.when(F.col("__first"), carried).otherwise(F.col(out)))
+    carried = F.when(F.col("__sl_first") & F.coalesce(same_key, F.lit(False)), F.col(f"__sl_prev.{value}"))
+    fixed = joined.withColumn(out, F.when(F.col("__sl_first"), carried).otherwise(F.col(out)))
     null_key = None
     for k in keys:
         c = F.col(k).isNull()
         null_key = c if null_key is None else null_key | c
-    return fixed.withColumn(out, F.when(~null_key, F.col(out))).drop("__range", "__first", "__prev")
+    return fixed.withColumn(out, F.when(~null_key, F.col(out))).drop("__sl_range", "__sl_first", "__sl_prev")
 
 
 def exact_percentile(df: DataFrame, groups: Sequence[str], value: str, p: float = 0.5,
