@@ -41,13 +41,12 @@ def valid_orders(raw: DataFrame, latest: bool = True, require_date: bool = True)
     winning, then the largest amount.  ``latest=False``: only exact resends
     are removed.
     """
-    orders = typed_orders(raw)
     rule = F.col("order_id").isNotNull() & (F.col("total_amount") > 0)
     if require_date:
         rule = rule & F.col("order_date").isNotNull()
     if latest:
-        return latest_per_key(orders.where(rule), ["order_id"], ["dt_current_timestamp", "total_amount"])
-    return drop_exact_copies(orders).where(rule)
+        return latest_per_key(typed_orders(raw).where(rule), ["order_id"], ["dt_current_timestamp", "total_amount"])
+    return typed_orders(drop_exact_copies(raw)).where(rule)
 
 
 def load_valid_orders(spark: SparkSession, base: str, latest: bool = True,

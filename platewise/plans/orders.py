@@ -9,6 +9,8 @@ the flagship restaurant does not serialise on one task.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -30,7 +32,7 @@ def enrich_orders(orders: DataFrame) -> DataFrame:
     """Value category (High above 50, Medium above 25, else Low) and a 10% delivery fee."""
     return orders.withColumns({
         "value_category": order_value_band("total_amount"),
-        "delivery_fee": F.round(F.col("total_amount") * F.lit(0.1), 2).try_cast(MONEY),
+        "delivery_fee": F.round(F.col("total_amount") * F.lit(Decimal("0.10")), 2).try_cast(MONEY),
     })
 
 
