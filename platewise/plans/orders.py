@@ -202,7 +202,7 @@ def order_amount_outliers(valid: DataFrame, k: float = 2.0, min_orders: int = 3)
         F.stddev_samp(F.col("total_amount").cast("double")).alias("group_stddev")) \
         .where(F.col("__n") >= min_orders)
     j = valid.join(stats, "restaurant_key", "inner")
-    z = F.abs(F.col("total_amount").cast("double") - F.col("group_mean")) / F.col("group_stddev")
+    z = F.try_divide(F.abs(F.col("total_amount").cast("double") - F.col("group_mean")), F.col("group_stddev"))
     out = j.where(F.col("group_stddev") > 0).withColumn("z", z)
     return out.where(F.col("z") > k).select("order_id", "restaurant_key", "total_amount", "group_mean",
                                             "group_stddev", "z")

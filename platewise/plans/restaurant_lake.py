@@ -213,8 +213,8 @@ def city_summary(dim_r: DataFrame, ratings: DataFrame, inventory: DataFrame) ->
     out = g.join(distinct_ratings, g.city.eqNullSafe(distinct_ratings.city), "left").drop(distinct_ratings.city)
     return out.select(
         "city", "restaurants", F.coalesce("total_ratings", F.lit(0)).alias("total_ratings"),
-        _r2(F.col("__rating_sum") / F.col("__rating_n")).alias("avg_rating"),
-        _r2(F.col("__inv_sum") / F.col("__inv_n")).alias("avg_inventory_value"))
+        _r2(F.try_divide("__rating_sum", "__rating_n")).alias("avg_rating"),
+        _r2(F.try_divide("__inv_sum", "__inv_n")).alias("avg_inventory_value"))
 
 
 # ---------------------------------------------------------------- jobs

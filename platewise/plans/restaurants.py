@@ -181,8 +181,9 @@ def city_scorecard(latest: DataFrame, valid: DataFrame) -> DataFrame:
         .groupBy("city").agg(F.count(F.lit(1)).alias("drivers"))
     j = cities.join(drivers, cities.city.eqNullSafe(drivers.city), "left").drop(drivers.city) \
         .withColumn("drivers", F.coalesce("drivers", F.lit(0)))
-    ranks = [F.rank().over(Window.orderBy(F.col(c).desc_nulls_last())) for c in
-             ("restaurants", "avg_rating", "revenue", "drivers")]
+    # Means are ranked after rounding away float noise, so equal means tie whatever the summation order.
+    measures = [F.col("restaurants"), F.round("avg_rating", 9), F.col("revenue"), F.col("drivers")]
+    ranks = [F.rank().over(Window.orderBy(m.desc_nulls_last())) for m in measures]
     return j.select("city", "restaurants", "avg_rating", "revenue", "drivers",
                     ((ranks[0] + ranks[1] + ranks[2] + ranks[3]) / 4.0).cast("double").alias("scorecard"))
 
@@ -237,7 +238,7 @@ def restaurant_dashboard_by_period(latest: DataFrame, valid: DataFrame) -> DataF
     j = r.join(per_key, r.cnpj == per_key.restaurant_key, "inner")
     return j.select("restaurant_id", "year", "month", "weekday", "orders", "revenue", "active_days",
                     _r2(F.col("revenue") / F.col("orders")).alias("revenue_per_order"),
-                    _r2(F.col("orders") / F.col("active_days")).alias("orders_per_day"))
+                    _r2(F.try_divide("orders", "active_days")).alias("orders_per_day"))
 
 
 # ---------------------------------------------------------------- pairs, presence, pivots

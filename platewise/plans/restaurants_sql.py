@@ -170,7 +170,7 @@ c AS (SELECT city, count(DISTINCT restaurant_id) AS restaurants, CAST(sum(total_
 a AS (SELECT city, avg(average_rating) AS avg_rating FROM (SELECT DISTINCT restaurant_id, city, average_rating FROM v)
       GROUP BY city)
 SELECT c.city, restaurants, avg_rating, revenue, drivers,
-       (rank() OVER (ORDER BY restaurants DESC NULLS LAST) + rank() OVER (ORDER BY avg_rating DESC NULLS LAST)
+       (rank() OVER (ORDER BY restaurants DESC NULLS LAST) + rank() OVER (ORDER BY round(avg_rating, 9) DESC NULLS LAST)
         + rank() OVER (ORDER BY revenue DESC NULLS LAST) + rank() OVER (ORDER BY drivers DESC NULLS LAST)) / 4.0
          AS scorecard
 FROM c JOIN a ON c.city IS NOT DISTINCT FROM a.city"""
@@ -209,7 +209,7 @@ SELECT l.restaurant_id, year(v.order_date) AS year, month(v.order_date) AS month
        count(*) AS orders, CAST(sum(v.total_amount) AS DECIMAL(20,2)) AS revenue,
        count(DISTINCT CAST(v.order_date AS DATE)) AS active_days,
        round(sum(v.total_amount) / count(*), 2) AS revenue_per_order,
-       round(count(*) / count(DISTINCT CAST(v.order_date AS DATE)), 2) AS orders_per_day
+       round(count(*) / NULLIF(count(DISTINCT CAST(v.order_date AS DATE)), 0), 2) AS orders_per_day
 FROM ({VALID_DISTINCT_SQL}) v JOIN ({LATEST_RESTAURANTS_SQL}) l ON v.restaurant_key = l.cnpj
 GROUP BY 1, 2, 3, 4"""
 
@@ -225,7 +225,7 @@ SELECT restaurant_id, cnpj, EXISTS (SELECT 1 FROM order_feed o WHERE o.restauran
 FROM ({LATEST_RESTAURANTS_SQL}) l"""
 
 CITY_CUISINE_PIVOT_SQL = rf"""
-SELECT city, {", ".join(f"count(*) FILTER (WHERE cuisine_type = '{c}') AS {c}" for c in (
+SELECT city, {", ".join(f"nullif(count(*) FILTER (WHERE cuisine_type = '{c}'), 0) AS {c}" for c in (
     "Italian", "Japanese", "Brazilian", "Mexican", "Chinese", "American", "French", "Indian", "Arabic", "Thai",
     "Peruvian", "Vegan"))}
 FROM ({LATEST_RESTAURANTS_SQL}) GROUP BY city"""
