@@ -5,14 +5,11 @@ The tables folder comes from the TEST_DATA_DIR environment variable; it holds
 """
 
 import os
-import sys
 import tempfile
 
 import pytest
 
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-
-from platewise.session import build_session  # noqa: E402
+from platewise.session import build_session
 
 
 @pytest.fixture(scope="session")
