@@ -47,13 +47,17 @@ def build_session(master: str = "local[*]", app_name: str = "platewise",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by the session.
 
-    Reads ``spark.checkpoint.dir``; only when the session names none (a local
-    test session) is a private folder created and registered.
+    Reads ``spark.checkpoint.dir``.  Only a local-mode session that names none
+    (a test session) gets a private folder created and registered; on a
+    cluster a missing setting is an error, since executors on other machines
+    could not see a folder local to this one.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
         root = tempfile.mkdtemp(prefix="platewise-")
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
