@@ -6,6 +6,11 @@ in a single task.  These operators instead range-partition on the full sort
 order ``(keys..., order...)``, so a hot key is spread over as many tasks as
 its size needs, work within each range, and repair the range boundaries with
 a table that has one row per range (a proven size bound, so it is broadcast).
+
+Range bounds come from a sample, so two evaluations of the same range
+partitioning may disagree.  Every later step reads the range number more than
+once, so the numbered rows are checkpointed (to the session's shared
+checkpoint folder) and all of them see one numbering.
 """
 
 from __future__ import annotations
@@ -15,39 +20,63 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from platewise.session import checkpoint_root
+
+
+def range_split(df: DataFrame, sort_cols: Sequence, num_ranges: int | None = None,
+                name: str = "__range") -> DataFrame:
+    """``df`` with ``name``: the number of its range in ``sort_cols`` order.
 
-def _ranges(df: DataFrame, sort_cols: Sequence[str], num_ranges: int | None,
-            name: str = "__range") -> DataFrame:
+    Equal sort values always share a range.  The result is checkpointed, so
+    the numbering is fixed however often it is read (and the work before it
+    survives lost executors).
+    """
     n = num_ranges or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartitionByRange(n, *sort_cols).withColumn(name, F.spark_partition_id())
+    checkpoint_root(df.sparkSession)
+    return df.repartitionByRange(n, *sort_cols).withColumn(name, F.spark_partition_id()).checkpoint()
 
 
 def sequence_lag(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str,
-                 out: str, num_ranges: int | None = None) -> DataFrame:
-    """``lag(value)`` over rows of the same ``keys`` ordered by ``order``.
+                 out: str, num_ranges: int | None = None, descending: bool = False,
+                 null_keys: bool = False) -> DataFrame:
+    """``lag(value)`` over rows of the same ``keys`` ordered by ``order``
+    (``descending`` reverses ``order``, which makes it a ``lead``).
 
     ``order`` should make rows of a key unique (end it with an id).  Rows with
-    a null key are not sequenced and get a null ``out``.
+    a null key are sequenced together when ``null_keys`` is set, as a window
+    would; otherwise they get a null ``out``.
     """
     keys, order = list(keys), list(order)
-    ranged = _ranges(df, keys + order, num_ranges, "__sl_range")
-    w = Window.partitionBy("__sl_range", *keys).orderBy(*order)
-    local = ranged.withColumns({out: F.lag(value).over(w), "__sl_first": F.row_number().over(w) == 1})
-    # Last row of every range, and for each range the last row of the nearest non-empty range before it.
-    tail = ranged.groupBy("__sl_range").agg(F.max(F.struct(*keys, *order, value)).alias("__sl_last"))
+    sort = [F.col(c).desc() if descending else F.col(c).asc() for c in order]
+    ranged = range_split(df, [F.col(k) for k in keys] + sort, num_ranges, "__sl_range")
+    w = Window.partitionBy("__sl_range", *keys).orderBy(*sort)
+    local = ranged.withColumns({out: F.lag(value).over(w), "__sl_first": F.row_number().over(w) == 1,
+                                "__sl_tail": F.lead(F.lit(1)).over(w).isNull()})
+    # Last row of every range (the tail row of its greatest key; keys are unique among tail rows, so the
+    # struct maximum never compares values), and for each range that of the nearest non-empty range before.
+    tail = local.where("__sl_tail").groupBy("__sl_range").agg(F.max(F.struct(*keys, value)).alias("__sl_last"))
     bounds = tail.select("__sl_range", F.lag("__sl_last").over(Window.orderBy("__sl_range")).alias("__sl_prev"))
     joined = local.join(F.broadcast(bounds), "__sl_range", "left")
     same_key = None
     for k in keys:
-        eq = F.col(f"__sl_prev.{k}") == F.col(k)
+        eq = F.col(f"__sl_prev.{k}").eqNullSafe(F.col(k)) if null_keys else F.col(f"__sl_prev.{k}") == F.col(k)
         same_key = eq if same_key is None else same_key & eq
     carried = F.when(F.col("__sl_first") & F.coalesce(same_key, F.lit(False)), F.col(f"__sl_prev.{value}"))
     fixed = joined.withColumn(out, F.when(F.col("__sl_first"), carried).otherwise(F.col(out)))
+    fixed = fixed.drop("__sl_range", "__sl_first", "__sl_tail", "__sl_prev")
+    if null_keys:
+        return fixed
     null_key = None
     for k in keys:
         c = F.col(k).isNull()
         null_key = c if null_key is None else null_key | c
-    return fixed.withColumn(out, F.when(~null_key, F.col(out))).drop("__sl_range", "__sl_first", "__sl_prev")
+    return fixed.withColumn(out, F.when(~null_key, F.col(out)))
+
+
+def sequence_lead(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str,
+                  out: str, num_ranges: int | None = None, null_keys: bool = False) -> DataFrame:
+    """``lead(value)`` over rows of the same ``keys`` ordered by ``order``; see ``sequence_lag``."""
+    return sequence_lag(df, keys, order, value, out, num_ranges, descending=True, null_keys=null_keys)
 
 
 def exact_percentile(df: DataFrame, groups: Sequence[str], value: str, p: float = 0.5,
@@ -62,7 +91,7 @@ def exact_percentile(df: DataFrame, groups: Sequence[str], value: str, p: float
     """
     groups = list(groups)
     vals = df.select(*groups, F.col(value).cast("double").alias("__v")).where(F.col("__v").isNotNull())
-    ranged = _ranges(vals, groups + ["__v"], num_ranges)
+    ranged = range_split(vals, groups + ["__v"], num_ranges)
     w = Window.partitionBy("__range", *groups).orderBy("__v")
     local = ranged.withColumn("__pos", F.row_number().over(w) - 1)
     counts = ranged.groupBy("__range", *groups).agg(F.count(F.lit(1)).alias("__n"))

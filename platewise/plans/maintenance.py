@@ -80,8 +80,8 @@ def incremental_partitioned_export(spark: SparkSession, valid: DataFrame, target
     write_partitioned(dated, target, ["year", "month", "day"], sort_within=["order_id"], dynamic=True)
     counts = dated.groupBy("year", "month", "day").agg(F.count(F.lit(1)).alias("rows"),
                                                        F.max(F.to_date(wall)).alias("__last"))
-    return counts.select("year", "month", "day", "rows",
-                         F.max("__last").over(Window.partitionBy()).alias("latest_date"))
+    latest = counts.agg(F.max("__last")).scalar()
+    return counts.select("year", "month", "day", "rows", latest.alias("latest_date"))
 
 
 def incremental_partitioned_export_job(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
@@ -117,8 +117,8 @@ def format_conversion(spark: SparkSession, df: DataFrame, target: str, fmt: str
     write(df, target, fmt=fmt, mode="overwrite")
     copy = read(spark, target, fmt=fmt, schema=df.schema if fmt in ("json", "csv") else None)
     src = df.agg(F.count(F.lit(1)).alias("source_rows"))
-    dst = copy.agg(F.count(F.lit(1)).alias("target_rows"))
-    return src.crossJoin(dst).withColumn("matched", F.col("source_rows") == F.col("target_rows"))
+    return src.withColumn("target_rows", copy.agg(F.count(F.lit(1))).scalar()) \
+        .withColumn("matched", F.col("source_rows") == F.col("target_rows"))
 
 
 def format_conversion_job(spark: SparkSession, base: str, fmt: str = "orc", target: str | None = None) -> DataFrame:

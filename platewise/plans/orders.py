@@ -19,7 +19,7 @@ from platewise.functions.money import MONEY, MONEY_SUM, round_money
 from platewise.functions.timestamps import utc_date, utc_wall
 from platewise.operators.dedup import drop_exact_copies
 from platewise.operators.quality import null_profile
-from platewise.operators.sequences import exact_percentile, sequence_lag
+from platewise.operators.sequences import exact_percentile, sequence_lag, sequence_lead
 from platewise.operators.dedup import latest_per_key
 from platewise.plans.inputs import load_valid_orders
 from platewise.sources.feeds import read_feed
@@ -143,9 +143,12 @@ def status_transitions(status_raw: DataFrame) -> DataFrame:
     ev = drop_exact_copies(status_raw).select(
         "order_identifier", "status_id", F.col("status.status_name").alias("status"),
         F.col("status.timestamp").alias("ms")).where(F.col("status").isNotNull() & F.col("ms").isNotNull())
-    w = Window.partitionBy("order_identifier").orderBy("ms", "status_id")
-    pairs = ev.select("status", F.lead("status").over(w).alias("next_status"),
-                      ((F.lead("ms").over(w) - F.col("ms")) / 60000.0).alias("gap")) \
+    # The next event of each order comes from a range-partitioned lead, so one very busy order
+    # identifier is spread over several tasks instead of sorting in one.
+    ev = ev.withColumn("__event", F.struct("status", "ms"))
+    nxt = sequence_lead(ev, ["order_identifier"], ["ms", "status_id"], "__event", "__next", null_keys=True)
+    pairs = nxt.select("status", F.col("__next.status").alias("next_status"),
+                       ((F.col("__next.ms") - F.col("ms")) / 60000.0).alias("gap")) \
         .where(F.col("next_status").isNotNull())
     stats = pairs.groupBy("status", "next_status").agg(
         F.count(F.lit(1)).alias("transitions"), F.round(F.avg("gap"), 2).alias("avg_minutes"),
@@ -182,7 +185,7 @@ def order_value_histogram(valid: DataFrame) -> DataFrame:
     """Orders and revenue per value band, with each band's share of all orders."""
     bands = valid.groupBy(band("total_amount", ORDER_VALUE_HISTOGRAM, "High", op="<=").alias("band")) \
         .agg(F.count(F.lit(1)).alias("orders"), F.sum("total_amount").cast(MONEY_SUM).alias("revenue"))
-    total = F.sum("orders").over(Window.partitionBy())
+    total = bands.agg(F.sum("orders")).scalar()
     return bands.withColumn("share_pct", F.round(F.col("orders") * 100.0 / total, 2).cast("double"))
 
 

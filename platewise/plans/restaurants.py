@@ -16,7 +16,7 @@ from platewise.functions.bands import band, popularity_score, rating_band
 from platewise.functions.money import MONEY_SUM
 from platewise.functions.text import address_part
 from platewise.functions.timestamps import utc_date, utc_hour, utc_wall, utc_weekday_name
-from platewise.operators.ranking import average_rank
+from platewise.operators.ranking import value_rank
 from platewise.plans.inputs import load_latest_restaurants, load_valid_orders
 from platewise.plans.restaurant_lake import RestaurantLake, restaurant_summary
 from platewise.sources.feeds import read_feed
@@ -66,9 +66,10 @@ def popularity_scores_job(spark: SparkSession, base: str, target: str | None = N
 def rating_band_leaders(latest: DataFrame, min_reviews: int = 100, top: int = 3) -> DataFrame:
     b = latest.withColumn("__band", rating_band("average_rating", null_label="Unknown"))
     bands = b.groupBy(F.col("__band").alias("label")).agg(F.count(F.lit(1)).alias("restaurants"))
+    everyone = bands.agg(F.sum("restaurants")).scalar()
     bands = bands.select(
         F.lit("band").alias("kind"), "label", F.lit(None).cast("int").alias("restaurant_id"), "restaurants",
-        _r2(F.col("restaurants") * 100.0 / F.sum("restaurants").over(Window.partitionBy())).alias("share_pct"),
+        _r2(F.col("restaurants") * 100.0 / everyone).alias("share_pct"),
         F.lit(None).cast("int").alias("rank"))
     w = Window.partitionBy("cuisine_type").orderBy(F.col("average_rating").desc_nulls_last())
     leaders = latest.where(F.col("num_reviews") >= min_reviews) \
@@ -82,9 +83,9 @@ def rating_band_leaders(latest: DataFrame, min_reviews: int = 100, top: int = 3)
 
 def top_rated(summary: DataFrame, min_ratings: int = 50, min_avg: float = 4.0) -> DataFrame:
     keep = summary.where((F.col("total_ratings") >= min_ratings) & (F.col("avg_rating") >= min_avg))
-    w = Window.orderBy(F.col("avg_rating").desc(), F.col("total_ratings").desc())
-    return keep.select("restaurant_id", "name", "avg_rating", "total_ratings",
-                       F.rank().over(w).cast("int").alias("rank"))
+    ranked = value_rank(keep.select("restaurant_id", "name", "avg_rating", "total_ratings"),
+                        ["avg_rating", "total_ratings"], out="rank")
+    return ranked.withColumn("rank", F.col("rank").cast("int"))
 
 
 def top_rated_job(spark: SparkSession, base: str) -> DataFrame:
@@ -130,24 +131,22 @@ def rating_event_analysis_job(spark: SparkSession, base: str) -> DataFrame:
 def revenue_weighted_ranking(latest: DataFrame, valid: DataFrame) -> DataFrame:
     j = with_order_totals(latest, valid)
     score = (F.col("revenue") / F.col("orders")).cast("double") * F.sqrt(F.col("num_reviews") / 1000.0)
-    j = j.withColumn("score", score)
-    order = F.col("score").desc_nulls_last()
-    return j.select(
-        "restaurant_id", "cuisine_type", "city", "orders", "revenue", "score",
-        F.dense_rank().over(Window.partitionBy("cuisine_type").orderBy(order)).cast("int").alias("cuisine_rank"),
-        F.dense_rank().over(Window.partitionBy("city").orderBy(order)).cast("int").alias("city_rank"),
-        F.dense_rank().over(Window.orderBy(order)).cast("int").alias("overall_rank"))
+    out = j.select("restaurant_id", "cuisine_type", "city", "orders", "revenue", score.alias("score"))
+    for name, part in (("cuisine_rank", ["cuisine_type"]), ("city_rank", ["city"]), ("overall_rank", [])):
+        out = value_rank(out, "score", part, kind="dense_rank", out=name)
+    return out.withColumns({c: F.col(c).cast("int") for c in ("cuisine_rank", "city_rank", "overall_rank")})
 
 
 def normalized_performance(latest: DataFrame, valid: DataFrame) -> DataFrame:
     j = with_order_totals(latest, valid)
-    everyone = Window.partitionBy()
-    score = (F.lit(0.4) * F.col("revenue").cast("double") / F.max(F.col("revenue").cast("double")).over(everyone)
-             + F.lit(0.3) * F.col("average_rating") / F.max("average_rating").over(everyone)
-             + F.lit(0.3) * F.col("orders") / F.max("orders").over(everyone))
+    top = j.agg(F.struct(F.max(F.col("revenue").cast("double")).alias("revenue"),
+                         F.max("average_rating").alias("rating"), F.max("orders").alias("orders"))).scalar()
+    score = (F.lit(0.4) * F.col("revenue").cast("double") / top["revenue"]
+             + F.lit(0.3) * F.col("average_rating") / top["rating"]
+             + F.lit(0.3) * F.col("orders") / top["orders"])
     scored = j.select("restaurant_id", "cuisine_type", "revenue", "orders", "average_rating",
                       score.alias("score"))
-    return scored.withColumn("cuisine_rank", average_rank("score", ["cuisine_type"]))
+    return value_rank(scored, "score", ["cuisine_type"], kind="average", out="cuisine_rank")
 
 
 def cuisine_economics(latest: DataFrame, valid: DataFrame) -> DataFrame:
@@ -182,24 +181,30 @@ def city_scorecard(latest: DataFrame, valid: DataFrame) -> DataFrame:
     j = cities.join(drivers, cities.city.eqNullSafe(drivers.city), "left").drop(drivers.city) \
         .withColumn("drivers", F.coalesce("drivers", F.lit(0)))
     # Means are ranked after rounding away float noise, so equal means tie whatever the summation order.
-    measures = [F.col("restaurants"), F.round("avg_rating", 9), F.col("revenue"), F.col("drivers")]
-    ranks = [F.rank().over(Window.orderBy(m.desc_nulls_last())) for m in measures]
-    return j.select("city", "restaurants", "avg_rating", "revenue", "drivers",
-                    ((ranks[0] + ranks[1] + ranks[2] + ranks[3]) / 4.0).cast("double").alias("scorecard"))
+    out = j.select("city", "restaurants", "avg_rating", "revenue", "drivers",
+                   F.round("avg_rating", 9).alias("__rating"))
+    for i, m in enumerate(["restaurants", "__rating", "revenue", "drivers"]):
+        out = value_rank(out, m, out=f"__r{i}")
+    return out.select("city", "restaurants", "avg_rating", "revenue", "drivers",
+                      ((F.col("__r0") + F.col("__r1") + F.col("__r2") + F.col("__r3")) / 4.0).cast("double")
+                      .alias("scorecard"))
 
 
 def peer_comparison(latest: DataFrame, valid: DataFrame) -> DataFrame:
     rated = latest.where(F.col("average_rating").isNotNull())
     per = with_order_totals(rated, valid, "left").withColumn(
         "revenue", F.coalesce("revenue", F.lit(0).cast(MONEY_SUM)))
-    mean = F.avg("average_rating").over(Window.partitionBy("cuisine_type"))
-    by_rev = F.col("revenue").desc()
-    return per.select(
+    # Cuisine means come from a partial aggregate joined back, so a large cuisine never sits in one task.
+    means = per.groupBy(F.col("cuisine_type").alias("__cuisine")).agg(F.avg("average_rating").alias("__mean"))
+    j = per.join(means, per.cuisine_type.eqNullSafe(means.__cuisine), "inner")
+    mean = F.col("__mean")
+    out = j.select(
         "restaurant_id", "cuisine_type", "city", "average_rating",
         _r2((F.col("average_rating") - mean) * 100.0 / mean).alias("pct_above_cuisine"),
-        "revenue",
-        F.rank().over(Window.partitionBy("cuisine_type").orderBy(by_rev)).cast("int").alias("revenue_rank_cuisine"),
-        F.rank().over(Window.partitionBy("city").orderBy(by_rev)).cast("int").alias("revenue_rank_city"))
+        "revenue")
+    out = value_rank(out, "revenue", ["cuisine_type"], out="revenue_rank_cuisine")
+    out = value_rank(out, "revenue", ["city"], out="revenue_rank_city")
+    return out.withColumns({c: F.col(c).cast("int") for c in ("revenue_rank_cuisine", "revenue_rank_city")})
 
 
 # Percent-rank tiers of yearly revenue (inclusive lower bounds) and absolute revenue tiers (strict).
@@ -219,8 +224,9 @@ def restaurant_kpis_mart(latest: DataFrame, valid: DataFrame, year: int = 2024)
         F.count_if(hour.between(11, 14)).alias("lunch_orders"),
         F.count_if(hour.between(18, 21)).alias("dinner_orders"))
     r = latest.select("restaurant_id", "cnpj")
-    j = r.join(per_key, r.cnpj == per_key.restaurant_key, "inner")
-    pr = F.percent_rank().over(Window.orderBy("revenue_year"))
+    j = value_rank(r.join(per_key, r.cnpj == per_key.restaurant_key, "inner"), "revenue_year",
+                   descending=False, kind="percent_rank", out="__pr")
+    pr = F.col("__pr")
     return j.select(
         "restaurant_id", F.col("active_months").cast("int"), "orders_year", "revenue_year", "lunch_orders",
         "dinner_orders", band(pr, PERCENTILE_TIERS, "Bottom 20%").alias("percentile_tier"),

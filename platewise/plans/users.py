@@ -137,10 +137,9 @@ def snapshot(staging: DataFrame, run_date: str) -> DataFrame:
 
 
 def mark_current(history: DataFrame) -> DataFrame:
-    """``is_current`` is true for the rows of the latest snapshot date (one small aggregate)."""
-    latest = history.agg(F.max("start_date").alias("__latest"))
-    return history.crossJoin(F.broadcast(latest)) \
-        .withColumn("is_current", F.col("start_date") == F.col("__latest")).drop("__latest")
+    """``is_current`` is true for the rows of the latest snapshot date (a scalar subquery)."""
+    latest = history.agg(F.max("start_date")).scalar()
+    return history.withColumn("is_current", F.col("start_date") == latest)
 
 
 def snapshot_runs(feeds: UserFeeds, run_dates: Sequence[str], target: str) -> DataFrame:
@@ -160,12 +159,10 @@ def snapshot_runs(feeds: UserFeeds, run_dates: Sequence[str], target: str) -> Da
 
 def compare_snapshots(history: DataFrame) -> DataFrame:
     """Label each user of the latest snapshot against the one before it."""
-    dates = history.select("start_date").distinct()
-    ranked = dates.withColumn("__n", F.row_number().over(Window.orderBy(F.col("start_date").desc())))
-    last_two = ranked.where(F.col("__n") <= 2)
-    h = history.join(F.broadcast(last_two), "start_date")
-    new = h.where(F.col("__n") == 1).alias("n")
-    old = h.where(F.col("__n") == 2).alias("o")
+    latest = history.agg(F.max("start_date")).scalar()
+    before = history.where(F.col("start_date") < latest).agg(F.max("start_date")).scalar()
+    new = history.where(F.col("start_date") == latest).alias("n")
+    old = history.where(F.col("start_date") == before).alias("o")
     j = new.join(old, F.col("n.cpf") == F.col("o.cpf"), "left")
 
     def differs(c: str) -> Column:
@@ -308,9 +305,9 @@ def user_demographics_by_city(current: DataFrame) -> DataFrame:
 def email_domains(staging: DataFrame) -> DataFrame:
     with_email = staging.where(F.col("email").isNotNull()).select("cpf", email_domain("email").alias("domain"))
     g = with_email.groupBy("domain").agg(F.count_distinct("cpf").alias("users"))
-    everyone = with_email.agg(F.count_distinct("cpf").alias("__all"))
-    return g.crossJoin(F.broadcast(everyone)).select(
-        "domain", "users", F.round(F.col("users") * 100.0 / F.col("__all"), 2).cast("double").alias("share_pct"))
+    everyone = with_email.agg(F.count_distinct("cpf")).scalar()
+    return g.select(
+        "domain", "users", F.round(F.col("users") * 100.0 / everyone, 2).cast("double").alias("share_pct"))
 
 
 def city_change_activity(staging: DataFrame, changes: DataFrame, as_of_date: str = DEFAULT_AS_OF_DATE,
