@@ -79,6 +79,63 @@ def sequence_lead(df: DataFrame, keys: Sequence[str], order: Sequence[str], valu
     return sequence_lag(df, keys, order, value, out, num_ranges, descending=True, null_keys=null_keys)
 
 
+def sequence_running(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str,
+                     lags: int = 1, num_ranges: int | None = None) -> DataFrame:
+    """``df`` with ``__lag1`` .. ``__lag{lags}`` (``lag(value, i)``) and ``__running`` (the
+    running ``sum(value)``) over rows of the same ``keys`` ordered by ``order``.
+
+    The same values as a ``Window.partitionBy(keys).orderBy(order)`` frame,
+    null keys forming one sequence, but computed on ranges of the full sort
+    order.  Only the first key of a range can have rows in earlier ranges, and
+    every earlier range holding it ends with it; so one row per range (its
+    first and last key, the last key's sum and its last ``lags`` values) is
+    all the carrying needs, and that table is broadcast.
+    """
+    keys, order = list(keys), list(order)
+    ranged = range_split(df, keys + order, num_ranges, "__sr_range")
+    w = Window.partitionBy("__sr_range", *keys).orderBy(*order)
+    upto = w.rowsBetween(Window.unboundedPreceding, 0)
+    local = ranged.withColumns({
+        "__sr_pos": F.row_number().over(w),
+        "__sr_left": F.count(F.lit(1)).over(Window.partitionBy("__sr_range", *keys)) - F.row_number().over(w),
+        "__sr_cum": F.sum(value).over(upto),
+        **{f"__lag{i}": F.lag(value, i).over(w) for i in range(1, lags + 1)}})
+    # Per range and key: the sum and the last ``lags`` values in order (null values kept).
+    per_key = local.groupBy("__sr_range", *keys).agg(
+        F.sum(value).alias("__sr_sum"),
+        F.sort_array(F.collect_list(F.when(F.col("__sr_left") < lags, F.struct("__sr_pos", F.col(value).alias("v")))))
+        .alias("__sr_tail"))
+    key = F.struct(*keys)
+    per_range = per_key.groupBy("__sr_range").agg(
+        F.min(key).alias("__sr_first"),
+        F.max_by(F.struct("__sr_sum", F.transform("__sr_tail", lambda t: t["v"]).alias("tail")), key).alias("__sr_last"),
+        F.max(key).alias("__sr_last_key"))
+    # Chain the ranges that end in the same key: carried sum and the values before each range.
+    chain = Window.partitionBy("__sr_last_key").orderBy("__sr_range").rowsBetween(Window.unboundedPreceding, 0)
+    carried = per_range.select(
+        "__sr_range", "__sr_first", "__sr_last_key",
+        F.sum("__sr_last.__sr_sum").over(chain).alias("__sr_carry_sum"),
+        F.flatten(F.collect_list("__sr_last.tail").over(chain)).alias("__sr_carry_tail"))
+    prev = Window.orderBy("__sr_range")
+    bounds = carried.select(
+        "__sr_range", "__sr_first",
+        F.lag("__sr_last_key").over(prev).alias("__sr_prev_key"),
+        F.lag("__sr_carry_sum").over(prev).alias("__sr_prev_sum"),
+        F.lag("__sr_carry_tail").over(prev).alias("__sr_prev_tail"))
+    j = local.join(F.broadcast(bounds), "__sr_range", "left")
+    carries = F.coalesce(F.col("__sr_prev_key").eqNullSafe(key) & F.col("__sr_first").eqNullSafe(key), F.lit(False))
+    prev_sum = F.when(carries, F.col("__sr_prev_sum"))
+    running = F.when(F.col("__sr_cum").isNull() & prev_sum.isNull(), F.lit(None)) \
+        .otherwise(F.coalesce(prev_sum, F.lit(0)) + F.coalesce("__sr_cum", F.lit(0)))
+    fixed = {"__running": running.cast(df.schema[value].dataType)}
+    for i in range(1, lags + 1):
+        back = F.try_element_at(F.col("__sr_prev_tail"), (F.col("__sr_pos") - i - 1).cast("int"))
+        fixed[f"__lag{i}"] = F.when(F.col("__sr_pos") > i, F.col(f"__lag{i}")).when(carries, back)
+    helpers = ["__sr_range", "__sr_pos", "__sr_left", "__sr_cum", "__sr_first", "__sr_prev_key", "__sr_prev_sum",
+               "__sr_prev_tail"]
+    return j.withColumns(fixed).drop(*helpers)
+
+
 def exact_percentile(df: DataFrame, groups: Sequence[str], value: str, p: float = 0.5,
                      out: str = "percentile", num_ranges: int | None = None) -> DataFrame:
     """Exact percentile ``p`` of ``value`` per group, interpolated linearly between
