@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platewise.functions.bands import band
@@ -21,6 +21,7 @@ from platewise.functions.text import clean_phone, email_domain, job_category, ph
 from platewise.functions.timestamps import parse_utc_timestamp
 from platewise.operators.dedup import drop_exact_copies, latest_per_key
 from platewise.operators.history import as_of, current_state, version_history
+from platewise.operators.ranking import value_rank
 from platewise.sources.feeds import read_feed
 
 USER_COLUMNS = ["cpf", "user_id", "email", "delivery_address", "city", "first_name", "last_name", "job"]
@@ -178,10 +179,18 @@ def compare_snapshots(history: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- history reports
 
 def version_timeline(history: DataFrame) -> DataFrame:
-    w = Window.partitionBy("cpf").orderBy("__START_AT")
-    return history.select(
-        "cpf", "__START_AT", "__END_AT", F.row_number().over(w).cast("int").alias("version_number"),
-        F.count(F.lit(1)).over(Window.partitionBy("cpf")).cast("int").alias("version_count"),
+    """Number each cpf's versions by start and count them.
+
+    Versions are numbered by a range-partitioned rank and counted by a
+    partial aggregate, so a cpf with very many versions never sits in one task.
+    """
+    counts = history.groupBy(F.col("cpf").alias("__cpf")).agg(F.count(F.lit(1)).cast("int").alias("version_count"))
+    numbered = value_rank(history.select("cpf", "__START_AT", "__END_AT"), "__START_AT", ["cpf"],
+                          descending=False, kind="rank", out="version_number")
+    j = numbered.join(counts, numbered.cpf.eqNullSafe(counts.__cpf), "left")
+    return j.select(
+        "cpf", "__START_AT", "__END_AT", F.col("version_number").cast("int").alias("version_number"),
+        "version_count",
         F.when(F.col("__END_AT").isNull(), "CURRENT").otherwise("HISTORICAL").alias("version_status"))
 
 
