@@ -101,8 +101,11 @@ def export_for_consumers(spark: SparkSession, restaurants: DataFrame, target: st
     write(summary, f"{target}/cuisine_summary_csv", fmt="csv", mode="overwrite")
     w = Window.partitionBy("cuisine_type").orderBy(F.col("average_rating").desc_nulls_last(),
                                                    F.col("num_reviews").desc_nulls_last(), "restaurant_id")
+    # Filtering on the bare row number lets Spark keep only ``top`` rows per cuisine in each task
+    # before the shuffle (a partial window group limit), so a large cuisine moves only its leaders.
     ranked = kept.select("cuisine_type", "restaurant_id", "average_rating", "num_reviews",
-                         F.row_number().over(w).cast("int").alias("rank")).where(F.col("rank") <= top)
+                         F.row_number().over(w).alias("rank")).where(F.col("rank") <= top) \
+        .withColumn("rank", F.col("rank").cast("int"))
     write(ranked, f"{target}/top_per_cuisine", mode="overwrite")
     return spark.read.parquet(f"{target}/top_per_cuisine")
 

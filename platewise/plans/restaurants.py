@@ -71,6 +71,8 @@ def rating_band_leaders(latest: DataFrame, min_reviews: int = 100, top: int = 3)
         F.lit("band").alias("kind"), "label", F.lit(None).cast("int").alias("restaurant_id"), "restaurants",
         _r2(F.col("restaurants") * 100.0 / everyone).alias("share_pct"),
         F.lit(None).cast("int").alias("rank"))
+    # A rank filter becomes a partial window group limit: each task sends at most the leaders (and
+    # their ties) of every cuisine through the shuffle.
     w = Window.partitionBy("cuisine_type").orderBy(F.col("average_rating").desc_nulls_last())
     leaders = latest.where(F.col("num_reviews") >= min_reviews) \
         .withColumn("rank", F.rank().over(w)).where(F.col("rank") <= top)
