@@ -267,10 +267,9 @@ def demographics(staging: DataFrame, as_of_date: str = DEFAULT_AS_OF_DATE) -> Da
     complete = F.lit(True)
     for c in ("email", "first_name", "last_name", "birthday", "job", "delivery_address"):
         complete = complete & F.col(c).isNotNull()
-    return staging.select("cpf", "city", age.alias("age")).join(
-        staging.select("cpf", job_category("job").alias("job_category"), complete.alias("is_complete_profile")),
-        "cpf").select("cpf", "city", "age", age_group("age").alias("age_group"), "job_category",
-                      "is_complete_profile")
+    return staging.select("cpf", "city", age.alias("age"), job_category("job").alias("job_category"),
+                          complete.alias("is_complete_profile")) \
+        .select("cpf", "city", "age", age_group("age").alias("age_group"), "job_category", "is_complete_profile")
 
 
 # Profile completeness grades (inclusive lower bounds, percent).

@@ -1,9 +1,12 @@
 """User history reports against plain window statements over the same history."""
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from platewise.plans import users
+from platewise.plans import users_sql as q
+from tests.oracle import compare, duck
 
 
 def test_version_timeline_matches_window(spark, base):
@@ -17,3 +20,12 @@ def test_version_timeline_matches_window(spark, base):
     assert got.schema.simpleString() == want.schema.simpleString()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     assert got.count() == history.count()
+
+
+@pytest.mark.parametrize("job,sql", [
+    (users.users_staging_job, q.USERS_STAGING_SQL),
+    (users.user_email_domains_job, q.USER_EMAIL_DOMAINS_SQL),
+    (users.user_demographics_job, q.USER_DEMOGRAPHICS_SQL),
+], ids=["users_staging", "user_email_domains", "user_demographics"])
+def test_matches_sql(spark, base, job, sql):
+    compare(job(spark, base), duck(base), sql, ignore=("processed_timestamp",))
