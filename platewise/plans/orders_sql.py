@@ -2,11 +2,14 @@ r"""DuckDB SQL stating what the order reports return (see ``delivery_sql`` for c
 
 from platewise.plans.delivery_sql import TYPED_ORDERS_SQL
 
-# One row per order id: id, positive amount and parsed date; latest event time wins, then the largest amount.
+# One row per order id: id, positive amount and parsed date; latest event time wins, then the largest amount,
+# then the greatest remaining fields in column order (null smallest), so exact ties resolve one way.
 VALID_LATEST_SQL = rf"""
 SELECT * FROM ({TYPED_ORDERS_SQL})
 WHERE order_id IS NOT NULL AND total_amount > 0 AND order_date IS NOT NULL
-QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY dt_current_timestamp DESC, total_amount DESC) = 1"""
+QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY dt_current_timestamp DESC, total_amount DESC,
+  user_key DESC NULLS LAST, restaurant_key DESC NULLS LAST, driver_key DESC NULLS LAST,
+  order_date DESC NULLS LAST, payment_key DESC NULLS LAST) = 1"""
 
 # Exact resends removed, then id and positive amount required (and optionally a parsed date).
 _TYPED_DISTINCT = TYPED_ORDERS_SQL.replace("FROM order_feed", "FROM (SELECT DISTINCT * FROM order_feed)")
@@ -72,8 +75,10 @@ SELECT status, next_status, count(*) AS transitions, round(avg(gap), 2) AS avg_m
 FROM p WHERE next_status IS NOT NULL GROUP BY 1, 2"""
 
 CITY_DELIVERY_STATS_SQL = rf"""
-WITH r AS (SELECT * FROM restaurant_src QUALIFY row_number() OVER (PARTITION BY cnpj ORDER BY dt_current_timestamp DESC) = 1),
-d AS (SELECT * FROM driver_src QUALIFY row_number() OVER (PARTITION BY license_number ORDER BY dt_current_timestamp DESC) = 1)
+WITH r AS (SELECT * FROM restaurant_src
+           QUALIFY row_number() OVER (PARTITION BY cnpj ORDER BY dt_current_timestamp DESC, restaurant_id DESC) = 1),
+d AS (SELECT * FROM driver_src
+      QUALIFY row_number() OVER (PARTITION BY license_number ORDER BY dt_current_timestamp DESC, driver_id DESC) = 1)
 SELECT r.city, count(*) AS orders, count(DISTINCT d.driver_id) AS drivers,
        count(DISTINCT r.restaurant_id) AS restaurants, CAST(sum(v.total_amount) AS DECIMAL(20,2)) AS revenue
 FROM ({VALID_LATEST_SQL}) v LEFT JOIN r ON v.restaurant_key = r.cnpj LEFT JOIN d ON v.driver_key = d.license_number
