@@ -194,7 +194,7 @@ def alert_summary(archive: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- gold
 
-def _delivery_measures(approx_rsd: float) -> list[Column]:
+def _delivery_measures() -> list[Column]:
     m = F.col("delivery_time_minutes")
     return [
         F.round(F.avg(m), 2).alias("avg_delivery_time"),
@@ -206,20 +206,34 @@ def _delivery_measures(approx_rsd: float) -> list[Column]:
     ]
 
 
+def _distinct(col: str, approx_rsd: float | None) -> Column:
+    """Distinct non-null values: exact when ``approx_rsd`` is None, else a HyperLogLog++ estimate.
+
+    An estimate keeps one fixed-size sketch per group and task (about 12 KB at
+    1%), which suits few groups of very many values; exact counting suits many
+    small groups, where the sketches would outweigh the rows.
+    """
+    return F.count_distinct(col) if approx_rsd is None else F.approx_count_distinct(col, approx_rsd)
+
+
 def _pct(part: str, whole: str) -> Column:
     return F.round((F.col(whole) - F.col(part)) * 100.0 / F.col(whole), 2).cast("double")
 
 
 def restaurant_performance(silver: DataFrame, time_col: str = "order_event_time",
-                           window: str = "10 minutes", approx_rsd: float = 0.01) -> DataFrame:
-    """Per restaurant and tumbling window: orders, approximate parties, revenue, times, rates."""
+                           window: str = "10 minutes", approx_rsd: float | None = None) -> DataFrame:
+    """Per restaurant and tumbling window: orders, distinct parties, revenue, times, rates.
+
+    (restaurant, window) groups are many and mostly small, so parties are
+    counted exactly by default; pass ``approx_rsd`` for sketches.
+    """
     g = silver.groupBy("restaurant_key", F.window(time_col, window).alias("w")).agg(
         F.count(F.lit(1)).alias("order_count"),
-        F.approx_count_distinct("customer_key", approx_rsd).alias("unique_customers"),
-        F.approx_count_distinct("driver_key", approx_rsd).alias("unique_drivers"),
+        _distinct("customer_key", approx_rsd).alias("unique_customers"),
+        _distinct("driver_key", approx_rsd).alias("unique_drivers"),
         F.sum("total_amount").alias("total_revenue"),
         F.avg("total_amount").alias("avg_order_value"),
-        *_delivery_measures(approx_rsd))
+        *_delivery_measures())
     return g.select(
         "restaurant_key", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
         "order_count", "unique_customers", "unique_drivers",
@@ -234,17 +248,21 @@ def restaurant_performance(silver: DataFrame, time_col: str = "order_event_time"
 
 def system_health(silver: DataFrame, time_col: str = "order_event_time",
                   window: str = "10 minutes", approx_rsd: float = 0.01) -> DataFrame:
-    """Platform-wide tumbling windows: orders, active parties, value range, times and health."""
+    """Platform-wide tumbling windows: orders, active parties, value range, times and health.
+
+    A platform-wide window holds every party active in it, so parties are
+    estimated with sketches (1% relative error by default) of fixed size.
+    """
     g = silver.groupBy(F.window(time_col, window).alias("w")).agg(
         F.count(F.lit(1)).alias("total_orders"),
-        F.approx_count_distinct("restaurant_key", approx_rsd).alias("active_restaurants"),
-        F.approx_count_distinct("driver_key", approx_rsd).alias("active_drivers"),
-        F.approx_count_distinct("customer_key", approx_rsd).alias("active_customers"),
+        _distinct("restaurant_key", approx_rsd).alias("active_restaurants"),
+        _distinct("driver_key", approx_rsd).alias("active_drivers"),
+        _distinct("customer_key", approx_rsd).alias("active_customers"),
         F.sum("total_amount").alias("total_platform_revenue"),
         F.avg("total_amount").alias("avg_order_value"),
         F.min("total_amount").alias("min_order_value"),
         F.max("total_amount").alias("max_order_value"),
-        *_delivery_measures(approx_rsd))
+        *_delivery_measures())
     return g.select(
         F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
         "total_orders", "active_restaurants", "active_drivers", "active_customers",
@@ -256,13 +274,13 @@ def system_health(silver: DataFrame, time_col: str = "order_event_time",
         F.current_timestamp().alias("last_updated"))
 
 
-def driver_performance(silver: DataFrame, approx_rsd: float = 0.01) -> DataFrame:
-    """Running delivery totals per driver (null driver is a group)."""
+def driver_performance(silver: DataFrame, approx_rsd: float | None = None) -> DataFrame:
+    """Running delivery totals per driver (null driver is a group); parties counted exactly by default."""
     m = F.col("delivery_time_minutes")
     g = silver.groupBy("driver_key").agg(
         F.count(F.lit(1)).alias("total_deliveries"),
-        F.approx_count_distinct("restaurant_key", approx_rsd).alias("restaurants_served"),
-        F.approx_count_distinct("customer_key", approx_rsd).alias("customers_served"),
+        _distinct("restaurant_key", approx_rsd).alias("restaurants_served"),
+        _distinct("customer_key", approx_rsd).alias("customers_served"),
         F.sum("total_amount").alias("total_order_value"),
         F.avg("total_amount").alias("avg_order_value"),
         F.round(F.avg(m), 2).alias("avg_delivery_time"),
