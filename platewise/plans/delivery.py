@@ -16,6 +16,8 @@ streaming inputs; ``platewise.streaming.monitoring`` runs them incrementally.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -207,13 +209,18 @@ def _delivery_measures() -> list[Column]:
 
 
 def _distinct(col: str, approx_rsd: float | None) -> Column:
-    """Distinct non-null values: exact when ``approx_rsd`` is None, else a HyperLogLog++ estimate.
+    """Distinct non-null values: exact when ``approx_rsd`` is None, else an HLL sketch estimate.
 
-    An estimate keeps one fixed-size sketch per group and task (about 12 KB at
-    1%), which suits few groups of very many values; exact counting suits many
-    small groups, where the sketches would outweigh the rows.
+    The sketch (``hll_sketch_agg``) keeps a short list of values while a
+    group is small and switches to a fixed-size register array of
+    ``2**lg_k`` slots, with ``lg_k`` chosen so the relative standard error
+    1.04 / sqrt(2**lg_k) is at most ``approx_rsd``.  Exact counting suits many
+    small groups; the sketch suits groups of very many values.
     """
-    return F.count_distinct(col) if approx_rsd is None else F.approx_count_distinct(col, approx_rsd)
+    if approx_rsd is None:
+        return F.count_distinct(col)
+    lg_k = min(21, max(4, math.ceil(math.log2((1.04 / approx_rsd) ** 2))))
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k))
 
 
 def _pct(part: str, whole: str) -> Column:
@@ -251,7 +258,8 @@ def system_health(silver: DataFrame, time_col: str = "order_event_time",
     """Platform-wide tumbling windows: orders, active parties, value range, times and health.
 
     A platform-wide window holds every party active in it, so parties are
-    estimated with sketches (1% relative error by default) of fixed size.
+    estimated with sketches (at most 1% relative standard error by default)
+    of bounded size.
     """
     g = silver.groupBy(F.window(time_col, window).alias("w")).agg(
         F.count(F.lit(1)).alias("total_orders"),
