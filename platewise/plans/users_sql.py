@@ -55,3 +55,63 @@ SELECT cpf, city, age,
        email IS NOT NULL AND first_name IS NOT NULL AND last_name IS NOT NULL AND birthday IS NOT NULL
          AND job IS NOT NULL AND delivery_address IS NOT NULL AS is_complete_profile
 FROM s"""
+
+# Change rows: both feeds with exact resends removed, cpf else user_identifier, rows without cpf dropped.
+USER_CHANGES_SQL = r"""
+SELECT * FROM (
+  SELECT coalesce(cpf, user_identifier) AS cpf, user_id, email, delivery_address, city,
+         CAST(NULL AS VARCHAR) AS first_name, CAST(NULL AS VARCHAR) AS last_name, CAST(NULL AS VARCHAR) AS job,
+         operation, sequenceNum, dt_current_timestamp
+  FROM (SELECT DISTINCT * FROM app_user_changes)
+  UNION ALL
+  SELECT cpf, user_id, NULL, NULL, NULL, first_name, last_name, job, operation, sequenceNum, dt_current_timestamp
+  FROM (SELECT DISTINCT * FROM profile_user_changes))
+WHERE cpf IS NOT NULL"""
+
+# Newest sequence per cpf (exact ties: the greatest remaining fields in column order, null smallest).
+USERS_CURRENT_SCD1_SQL = rf"""
+SELECT cpf, user_id, email, delivery_address, city, first_name, last_name, job FROM ({USER_CHANGES_SQL})
+QUALIFY row_number() OVER (PARTITION BY cpf ORDER BY sequenceNum DESC NULLS LAST, user_id DESC NULLS LAST,
+  email DESC NULLS LAST, delivery_address DESC NULLS LAST, city DESC NULLS LAST, first_name DESC NULLS LAST,
+  last_name DESC NULLS LAST, job DESC NULLS LAST, operation DESC NULLS LAST,
+  dt_current_timestamp DESC NULLS LAST) = 1
+  AND coalesce(operation <> 'DELETE', true)"""
+
+USERS_HISTORY_SCD2_SQL = rf"""
+WITH f AS (SELECT *, coalesce(operation = 'DELETE', false) AS del FROM ({USER_CHANGES_SQL})),
+s AS (
+  SELECT *, row_number() OVER w = 1 OR del OR coalesce(lag(del) OVER w, false)
+            OR email IS DISTINCT FROM lag(email) OVER w
+            OR delivery_address IS DISTINCT FROM lag(delivery_address) OVER w
+            OR city IS DISTINCT FROM lag(city) OVER w
+            OR first_name IS DISTINCT FROM lag(first_name) OVER w
+            OR last_name IS DISTINCT FROM lag(last_name) OVER w
+            OR job IS DISTINCT FROM lag(job) OVER w AS is_start
+  FROM f WINDOW w AS (PARTITION BY cpf ORDER BY sequenceNum)),
+v AS (
+  SELECT *, sum(CAST(is_start AS INTEGER)) OVER (PARTITION BY cpf ORDER BY sequenceNum
+                                                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS vid
+  FROM s),
+g AS (
+  SELECT *, min(sequenceNum) OVER (PARTITION BY cpf, vid) AS start_at,
+         bool_or(del) OVER (PARTITION BY cpf, vid) AS version_del,
+         row_number() OVER (PARTITION BY cpf, vid ORDER BY sequenceNum DESC) AS from_end
+  FROM v),
+h AS (
+  SELECT cpf, user_id, email, delivery_address, city, first_name, last_name, job, version_del,
+         start_at AS __START_AT, lead(start_at) OVER (PARTITION BY cpf ORDER BY start_at) AS __END_AT
+  FROM g WHERE from_end = 1)
+SELECT cpf, user_id, email, delivery_address, city, first_name, last_name, job, __START_AT, __END_AT
+FROM h WHERE NOT version_del"""
+
+# Versions valid at sequence point 17197920000000 (2024-07-01 00:00 UTC).
+USERS_AS_OF_SQL = rf"""
+SELECT * FROM ({USERS_HISTORY_SCD2_SQL})
+WHERE __START_AT <= 17197920000000 AND (__END_AT IS NULL OR __END_AT > 17197920000000)"""
+
+USER_VERSION_TIMELINE_SQL = rf"""
+SELECT cpf, __START_AT, __END_AT,
+       CAST(row_number() OVER (PARTITION BY cpf ORDER BY __START_AT) AS INTEGER) AS version_number,
+       CAST(count(*) OVER (PARTITION BY cpf) AS INTEGER) AS version_count,
+       CASE WHEN __END_AT IS NULL THEN 'CURRENT' ELSE 'HISTORICAL' END AS version_status
+FROM ({USERS_HISTORY_SCD2_SQL})"""

@@ -26,6 +26,11 @@ def test_version_timeline_matches_window(spark, base):
     (users.users_staging_job, q.USERS_STAGING_SQL),
     (users.user_email_domains_job, q.USER_EMAIL_DOMAINS_SQL),
     (users.user_demographics_job, q.USER_DEMOGRAPHICS_SQL),
-], ids=["users_staging", "user_email_domains", "user_demographics"])
+    (users.users_current_job, q.USERS_CURRENT_SCD1_SQL),
+    (users.users_history_job, q.USERS_HISTORY_SCD2_SQL),
+    (users.users_as_of_job, q.USERS_AS_OF_SQL),
+    (users.user_version_timeline_job, q.USER_VERSION_TIMELINE_SQL),
+], ids=["users_staging", "user_email_domains", "user_demographics", "users_current_scd1", "users_history_scd2",
+        "users_as_of", "user_version_timeline"])
 def test_matches_sql(spark, base, job, sql):
     compare(job(spark, base), duck(base), sql, ignore=("processed_timestamp",))
