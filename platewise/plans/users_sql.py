@@ -1,5 +1,8 @@
 r"""DuckDB SQL stating what the unified user reports return (see ``delivery_sql`` for conventions)."""
 
+from platewise.plans.orders_sql import VALID_DISTINCT_SQL
+from platewise.plans.restaurants_sql import LATEST_RESTAURANTS_SQL
+
 # Per feed and cpf the latest row by event time, then sequence; a latest DELETE leaves the feed without the cpf.
 _LATEST_LIVE = r"""
 SELECT * FROM ({rows}) WHERE cpf IS NOT NULL
@@ -115,3 +118,20 @@ SELECT cpf, __START_AT, __END_AT,
        CAST(count(*) OVER (PARTITION BY cpf) AS INTEGER) AS version_count,
        CASE WHEN __END_AT IS NULL THEN 'CURRENT' ELSE 'HISTORICAL' END AS version_status
 FROM ({USERS_HISTORY_SCD2_SQL})"""
+
+USERS_RESTAURANTS_SAME_CITY_SQL = rf"""
+WITH u AS (SELECT city, count(DISTINCT cpf) AS users FROM ({USERS_CURRENT_SCD1_SQL}) WHERE city IS NOT NULL
+           GROUP BY city),
+r AS (SELECT city, count(DISTINCT restaurant_id) AS restaurants FROM ({LATEST_RESTAURANTS_SQL})
+      WHERE city IS NOT NULL GROUP BY city)
+SELECT u.city, users, restaurants, round(restaurants / users, 2) AS restaurants_per_user
+FROM u JOIN r ON u.city = r.city"""
+
+LOCAL_ORDERS_BY_CUISINE_SQL = rf"""
+SELECT r.cuisine_type, count(DISTINCT v.user_key) AS users, count(DISTINCT r.restaurant_id) AS restaurants,
+       count(*) AS orders, round(avg(v.total_amount), 2) AS avg_amount
+FROM ({VALID_DISTINCT_SQL}) v
+JOIN ({USERS_CURRENT_SCD1_SQL}) u ON v.user_key = u.cpf
+JOIN ({LATEST_RESTAURANTS_SQL}) r ON v.restaurant_key = r.cnpj
+WHERE u.city = r.city
+GROUP BY r.cuisine_type"""

@@ -30,7 +30,9 @@ def test_version_timeline_matches_window(spark, base):
     (users.users_history_job, q.USERS_HISTORY_SCD2_SQL),
     (users.users_as_of_job, q.USERS_AS_OF_SQL),
     (users.user_version_timeline_job, q.USER_VERSION_TIMELINE_SQL),
+    (users.users_restaurants_same_city_job, q.USERS_RESTAURANTS_SAME_CITY_SQL),
+    (users.local_orders_by_cuisine_job, q.LOCAL_ORDERS_BY_CUISINE_SQL),
 ], ids=["users_staging", "user_email_domains", "user_demographics", "users_current_scd1", "users_history_scd2",
-        "users_as_of", "user_version_timeline"])
+        "users_as_of", "user_version_timeline", "users_restaurants_same_city", "local_orders_by_cuisine"])
 def test_matches_sql(spark, base, job, sql):
     compare(job(spark, base), duck(base), sql, ignore=("processed_timestamp",))
