@@ -135,3 +135,31 @@ JOIN ({USERS_CURRENT_SCD1_SQL}) u ON v.user_key = u.cpf
 JOIN ({LATEST_RESTAURANTS_SQL}) r ON v.restaurant_key = r.cnpj
 WHERE u.city = r.city
 GROUP BY r.cuisine_type"""
+
+# Tracked fields of the user history, in output order.
+_TRACKED = ("email", "delivery_address", "city", "first_name", "last_name", "job")
+
+_WITH_PREVIOUS = rf"""
+SELECT *, {", ".join(f"lag({c}) OVER w AS prev_{c}" for c in _TRACKED)}
+FROM ({USERS_HISTORY_SCD2_SQL}) WINDOW w AS (PARTITION BY cpf ORDER BY __START_AT)"""
+
+USER_FIELD_AUDIT_SQL = "\nUNION ALL\n".join(
+    f"""SELECT cpf, __START_AT, '{c}' AS field, prev_{c} AS old_value, {c} AS new_value,
+       prev_{c} || ' → ' || {c} AS change_text
+FROM ({_WITH_PREVIOUS}) WHERE prev_{c} IS NOT NULL AND {c} IS NOT NULL AND prev_{c} <> {c}"""
+    for c in _TRACKED)
+
+USER_CHANGE_FREQUENCY_SQL = rf"""
+WITH f AS (SELECT * FROM (VALUES {", ".join(f"('{c}')" for c in _TRACKED)}) t(field)),
+c AS (SELECT field, count(*) AS changes FROM ({USER_FIELD_AUDIT_SQL}) GROUP BY field),
+n AS (SELECT count(*) AS total_versions FROM ({USERS_HISTORY_SCD2_SQL}))
+SELECT f.field, coalesce(c.changes, 0) AS changes, n.total_versions,
+       round(coalesce(c.changes, 0) * 100.0 / n.total_versions, 1) AS change_rate_pct
+FROM f LEFT JOIN c ON c.field = f.field CROSS JOIN n"""
+
+VOLATILE_USERS_SQL = rf"""
+SELECT cpf, CAST(count(*) AS INTEGER) AS versions, CAST(count(DISTINCT email) AS INTEGER) AS distinct_emails,
+       CAST(count(DISTINCT city) AS INTEGER) AS distinct_cities,
+       CASE WHEN count(DISTINCT email) > 3 THEN 'EMAIL' ELSE 'CITY' END AS volatility
+FROM ({USERS_HISTORY_SCD2_SQL}) GROUP BY cpf
+HAVING count(*) > 1 AND (count(DISTINCT email) > 3 OR count(DISTINCT city) > 3)"""
