@@ -303,11 +303,18 @@ def user_analytics(staging: DataFrame, history: DataFrame, as_of_date: str = DEF
 
 
 def user_demographics_by_city(current: DataFrame) -> DataFrame:
+    """Per city: users, and users with an e-mail, an address and a profile name.
+
+    ``current`` has one row per cpf, so distinct users are plain counts: one
+    partial aggregate, without the row expansion that several distinct
+    aggregates would need.
+    """
+    has_cpf = F.col("cpf").isNotNull()
     return current.groupBy("city").agg(
-        F.count_distinct("cpf").alias("total_users"),
-        F.count_distinct(F.when(F.col("email").isNotNull(), F.col("cpf"))).alias("users_with_email"),
-        F.count_distinct(F.when(F.col("delivery_address").isNotNull(), F.col("cpf"))).alias("users_with_address"),
-        F.count_distinct(F.when(F.col("first_name").isNotNull(), F.col("cpf"))).alias("users_with_profile"))
+        F.count("cpf").alias("total_users"),
+        F.count_if(has_cpf & F.col("email").isNotNull()).alias("users_with_email"),
+        F.count_if(has_cpf & F.col("delivery_address").isNotNull()).alias("users_with_address"),
+        F.count_if(has_cpf & F.col("first_name").isNotNull()).alias("users_with_profile"))
 
 
 def email_domains(staging: DataFrame) -> DataFrame:

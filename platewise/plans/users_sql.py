@@ -163,3 +163,15 @@ SELECT cpf, CAST(count(*) AS INTEGER) AS versions, CAST(count(DISTINCT email) AS
        CASE WHEN count(DISTINCT email) > 3 THEN 'EMAIL' ELSE 'CITY' END AS volatility
 FROM ({USERS_HISTORY_SCD2_SQL}) GROUP BY cpf
 HAVING count(*) > 1 AND (count(DISTINCT email) > 3 OR count(DISTINCT city) > 3)"""
+
+GOLD_USER_DEMOGRAPHICS_SQL = rf"""
+SELECT city, count(DISTINCT cpf) AS total_users,
+       count(DISTINCT CASE WHEN email IS NOT NULL THEN cpf END) AS users_with_email,
+       count(DISTINCT CASE WHEN delivery_address IS NOT NULL THEN cpf END) AS users_with_address,
+       count(DISTINCT CASE WHEN first_name IS NOT NULL THEN cpf END) AS users_with_profile
+FROM ({USERS_CURRENT_SCD1_SQL}) GROUP BY city"""
+
+CLEAN_USERS_CONTACT_SQL = rf"""
+SELECT cpf, lower(trim(email)) AS email_clean, trim(regexp_replace(phone_number, '[()+\-]', '', 'g')) AS phone_clean,
+       regexp_replace(phone_number, '[^0-9]', '', 'g') AS phone_digits
+FROM ({USERS_STAGING_SQL})"""

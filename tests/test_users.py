@@ -35,8 +35,11 @@ def test_version_timeline_matches_window(spark, base):
     (users.user_field_audit_job, q.USER_FIELD_AUDIT_SQL),
     (users.user_change_frequency_job, q.USER_CHANGE_FREQUENCY_SQL),
     (users.volatile_users_job, q.VOLATILE_USERS_SQL),
+    (users.gold_user_demographics_job, q.GOLD_USER_DEMOGRAPHICS_SQL),
+    (users.clean_users_contact_job, q.CLEAN_USERS_CONTACT_SQL),
 ], ids=["users_staging", "user_email_domains", "user_demographics", "users_current_scd1", "users_history_scd2",
         "users_as_of", "user_version_timeline", "users_restaurants_same_city", "local_orders_by_cuisine",
-        "user_field_audit", "user_change_frequency", "volatile_users"])
+        "user_field_audit", "user_change_frequency", "volatile_users", "gold_user_demographics",
+        "clean_users_contact"])
 def test_matches_sql(spark, base, job, sql):
     compare(job(spark, base), duck(base), sql, ignore=("processed_timestamp",))
