@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platewise.llm.quality import is_held_out
-from platewise.llm.succinct import EliasFano, open_arrays, pack_arrays
+from platewise.llm.succinct import EliasFano, expand, open_arrays, pack_arrays, squeeze
 from platewise.llm.support import slices, stored, table
 
 CLASS_BITS = 14
@@ -38,28 +38,36 @@ END = b"\n"
 DISCOUNT = 0.75
 UNSEEN = 0.1
 QUANTA = 4096
-MIN_SHARDS = 64
+MIN_SHARDS = 32
 SHARD_BYTES = 32 << 20
-CHUNK_WORDS = 2_000_000
+CHUNK_WORDS = 1_000_000
 CHUNK_DOCS = 1 << 16
 SHARD_WORDS = 3_000_000
 
 
+class Places(dict):
+    """Numbers new words in the order in which they turn up."""
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = place = len(self)
+        return place
+
+
 class Chunk:
     """Some documents as arrays: of each word its distinct word, and of these the hashes."""
 
     def __init__(self):
-        self.places: dict[bytes, int] = {END: 0}
+        self.places = Places({END: 0})
         self.texts: list[np.ndarray] = []
         self.docs: list[tuple] = []
         self.size = 0
 
     def add(self, text: str | None, *doc) -> None:
-        places = self.places
-        words = [places.setdefault(word, len(places)) for word in (text or "").encode().lower().split()]
-        self.texts.append(np.array([*words, 0], np.int64))
+        words = (text or "").encode().lower().split()
+        words.append(END)
+        self.texts.append(np.fromiter(map(self.places.__getitem__, words), np.int64, len(words)))
         self.docs.append(doc)
-        self.size += len(words) + 1
+        self.size += len(words)
 
     def events(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Hashes of the distinct words; per word of the texts its place there, the class before it and its document."""
@@ -93,7 +101,7 @@ def by_shard(hashes: np.ndarray, words: np.ndarray, shards: int) -> Iterator[tup
 
 
 def _joined(column: pa.ChunkedArray, kind: str) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), kind)
+    return np.concatenate([expand(data, kind) for data in column.to_pylist()])
 
 
 def count_words(docs: DataFrame, shards: int) -> DataFrame:
@@ -104,8 +112,8 @@ def count_words(docs: DataFrame, shards: int) -> DataFrame:
         for chunk in chunks(batches):
             hashes, words, classes, _ = chunk.events()
             pairs, counts = np.unique((words << CLASS_BITS) + classes, return_counts=True)
-            rows = [(shard, own.tobytes(), sizes.astype("<u4").tobytes(), (pairs[part] % CLASSES).astype("<u2").tobytes(),
-                     counts[part].astype("<u8").tobytes()) for shard, own, sizes, part in by_shard(
+            rows = [(shard, squeeze(own), squeeze(sizes.astype("<u4")), squeeze((pairs[part] % CLASSES).astype("<u2")),
+                     squeeze(counts[part].astype("<u8"))) for shard, own, sizes, part in by_shard(
                          hashes, pairs >> CLASS_BITS, shards)]
             yield pa.RecordBatch.from_arrays([pa.array(values) for values in zip(*rows, strict=True)], fields)
 
@@ -114,9 +122,9 @@ def count_words(docs: DataFrame, shards: int) -> DataFrame:
         words = np.repeat(own, _joined(rows["sizes"], "<u4"))
         pairs, places = np.unique((words << CLASS_BITS) + _joined(rows["classes"], "<u2"), return_inverse=True)
         counts = np.bincount(places, _joined(rows["counts"], "<u8")).astype("<u8")
-        return pa.table([[rows["shard"][0].as_py()], [hashes.tobytes()],
-                         [np.bincount(pairs >> CLASS_BITS).astype("<u4").tobytes()],
-                         [(pairs % CLASSES).astype("<u2").tobytes()], [counts.tobytes()]], fields)
+        return pa.table([[rows["shard"][0].as_py()], [squeeze(hashes)],
+                         [squeeze(np.bincount(pairs >> CLASS_BITS).astype("<u4"))],
+                         [squeeze((pairs % CLASSES).astype("<u2"))], [squeeze(counts)]], fields)
 
     schema = "shard long, hashes binary, sizes binary, classes binary, counts binary"
     return docs.select("text").mapInArrow(count, schema).groupBy("shard").applyInArrow(merge, schema)
@@ -138,9 +146,9 @@ class Totals:
     @classmethod
     def of(cls, counted: DataFrame) -> Totals:
         def add(row) -> np.ndarray:
-            classes, counts = np.frombuffer(row.classes, "<u2"), np.frombuffer(row.counts, "<u8")
+            classes, counts = expand(row.classes, "<u2"), expand(row.counts, "<u8")
             return np.concatenate([np.bincount(classes, counts, CLASSES), np.bincount(classes, minlength=CLASSES),
-                                   [len(row.hashes) // 8]])
+                                   [len(expand(row.hashes, "<u8"))]])
         parts = counted.select("hashes", "classes", "counts").rdd.map(add)
         empty = np.zeros(2 * CLASSES + 1)
         return cls(parts.treeAggregate(empty, np.add, np.add) if parts.getNumPartitions() else empty)
@@ -190,9 +198,10 @@ class Trie:
         return found
 
 
-EVENTS = ("shard long, copy long, chunk long, docs int, hashes binary, sizes binary, classes binary, places binary, "
+EVENTS = ("shard long, copy long, chunk long, hashes binary, sizes binary, classes binary, places binary, "
           "counts binary, doc_ids array<long>")
-SUMS = "chunk long, sums binary, doc_ids array<long>"
+SUMS = ("chunk long, places binary, n_tokens binary, n_known binary, base_score binary, score binary, "
+        "doc_ids array<long>")
 SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
@@ -206,11 +215,11 @@ def send_words(docs: DataFrame, copies: np.ndarray) -> DataFrame:
             hashes, words, classes, docs = chunk.events()
             keys, counts = np.unique((words << (CLASS_BITS + 16)) + (classes << 16) + docs, return_counts=True)
             home = int(hashes[0] % np.uint64(len(copies)))
-            rows = [(shard, number % int(copies[shard]), number, len(chunk.docs), own.tobytes(), sizes.astype("<u4").tobytes(),
-                     (keys[part] >> 16 & CLASSES - 1).astype("<u2").tobytes(), (keys[part] & 65535).astype("<u2").tobytes(),
-                     counts[part].astype("<u4").tobytes(), [doc[0] for doc in chunk.docs] if shard == home else None)
+            rows = [(shard, number % int(copies[shard]), number, squeeze(own), squeeze(sizes.astype("<u4")),
+                     squeeze((keys[part] >> 16 & CLASSES - 1).astype("<u2")), squeeze((keys[part] & 65535).astype("<u2")),
+                     squeeze(counts[part].astype("<u4")), [doc[0] for doc in chunk.docs] if shard == home else None)
                     for shard, own, sizes, part in by_shard(hashes, keys >> (CLASS_BITS + 16), len(copies))]
-            kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), *[pa.binary()] * 5, pa.list_(pa.int64())]
+            kinds = [pa.int64(), pa.int64(), pa.int64(), *[pa.binary()] * 5, pa.list_(pa.int64())]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(values, kind) for values, kind in zip(zip(*rows, strict=True), kinds, strict=True)], names)
 
@@ -233,9 +242,9 @@ def score_documents(docs: DataFrame, learned: DataFrame) -> tuple[DataFrame, Tot
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in slices(batches, 1):
             shard, hashes, sizes, classes, counts = (column[0] for column in columns)
-            counts = np.frombuffer(counts, "<u8").astype(np.int64)
-            packed = Trie.pack(np.frombuffer(hashes, "<u8"), np.frombuffer(sizes, "<u4"),
-                               np.frombuffer(classes, "<u2").astype(np.int64), counts, totals)
+            counts = expand(counts, "<u8").astype(np.int64)
+            packed = Trie.pack(expand(hashes, "<u8"), expand(sizes, "<u4"), expand(classes, "<u2").astype(np.int64),
+                               counts, totals)
             yield pa.RecordBatch.from_arrays([pa.array([shard]), pa.array([packed]), pa.array([int(counts.sum())])],
                                              ["shard", "trie", "tokens"])
 
@@ -254,9 +263,9 @@ def score_documents(docs: DataFrame, learned: DataFrame) -> tuple[DataFrame, Tot
                 trie = Trie(np.memmap(file, np.uint8, "r"))
             rows = []
             for row in events.to_batches(max_chunksize=1):
-                (_, _, chunk, docs, hashes, sizes, classes, places, counts, doc_ids) = (c[0].as_py() for c in row.columns)
-                hashes, words = np.frombuffer(hashes, "<u8"), np.repeat(np.arange(len(hashes) // 8), np.frombuffer(sizes, "<u4"))
-                classes, counts = np.frombuffer(classes, "<u2").astype(np.int64), np.frombuffer(counts, "<u4")
+                _, _, chunk, *packed, doc_ids = (column[0].as_py() for column in row.columns)
+                hashes, sizes, classes, places, counts = map(expand, packed, ("<u8", "<u4", "<u2", "<u2", "<u4"))
+                words, classes = np.repeat(np.arange(len(hashes)), sizes), classes.astype(np.int64)
                 if tries.num_rows:
                     own, seen = trie.look_up(hashes)
                     pairs = trie.log_pairs(own[words], classes)
@@ -264,18 +273,22 @@ def score_documents(docs: DataFrame, learned: DataFrame) -> tuple[DataFrame, Tot
                     seen, pairs = np.zeros(len(hashes)), np.full(len(words), np.nan)
                 alone = np.log10(totals.alone(seen))[words]
                 pairs = np.where(np.isnan(pairs), alone + np.log10(totals.spare)[classes], pairs)
-                of = np.frombuffer(places, "<u2")
-                sums = [np.bincount(of, counts * values, docs) for values in (1, seen[words] > 0, alone, pairs)]
-                rows.append((chunk, np.concatenate(sums).tobytes(), doc_ids))
-        kinds = [pa.int64(), pa.binary(), pa.list_(pa.int64())]
+                docs, of = np.unique(places, return_inverse=True)
+                sums = [np.bincount(of, counts * values) for values in (1, seen[words] > 0, alone, pairs)]
+                rows.append((chunk, squeeze(docs), *(squeeze(part.astype(kind)) for part, kind in
+                                                     zip(sums, ("<u4", "<u4", "<f8", "<f4"), strict=True)), doc_ids))
+        kinds = [pa.int64(), *[pa.binary()] * 5, pa.list_(pa.int64())]
         return pa.table([pa.array([row[k] for row in rows], kind) for k, kind in enumerate(kinds)],
-                        ["chunk", "sums", "doc_ids"])
+                        [field.split()[0] for field in SUMS.split(", ")])
 
     def finish(rows: pa.Table) -> pa.Table:
         doc_ids = next(ids for ids in rows["doc_ids"].to_pylist() if ids is not None)
-        sums = sum(np.frombuffer(part) for part in rows["sums"].to_pylist()).reshape(4, -1)
-        return pa.table([pa.array(doc_ids, pa.int64()), pa.array(sums[0].astype(np.int64)), pa.array(sums[1].astype(np.int64)),
-                         pa.array(sums[2]), pa.array(sums[3])], [field.split()[0] for field in SCORES.split(", ")])
+        places = _joined(rows["places"], "<u2")
+        n_tokens, n_known, base_score, score = (
+            np.bincount(places, _joined(rows[name], kind), len(doc_ids)) for name, kind in
+            (("n_tokens", "<u4"), ("n_known", "<u4"), ("base_score", "<f8"), ("score", "<f4")))
+        return pa.table([pa.array(doc_ids, pa.int64()), n_tokens.astype(np.int64), n_known.astype(np.int64), base_score, score],
+                        [field.split()[0] for field in SCORES.split(", ")])
 
     sums = copied.groupBy("shard", "copy").cogroup(send_words(docs, copies).groupBy("shard", "copy")).applyInArrow(score, SUMS)
     return sums.groupBy("chunk").applyInArrow(finish, SCORES), totals

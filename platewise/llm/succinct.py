@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import zstandard
 
 
 class EliasFano:
@@ -70,3 +71,15 @@ def open_arrays(data: np.ndarray) -> list[np.ndarray]:
     count = int(data[:8].view("<u8")[0])
     ends = 8 * (count + 1) + np.cumsum(data[8:8 * (count + 1)].view("<u8").astype(np.int64))
     return [data[start:end] for start, end in zip([8 * (count + 1), *ends[:-1]], ends, strict=True)]
+
+
+def squeeze(values: np.ndarray) -> bytes:
+    """Compress numbers, with their first bytes together, then their second ones, and so on."""
+    return zstandard.compress(values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes(), 1)
+
+
+def expand(data: bytes, kind: str) -> np.ndarray:
+    """The numbers of a squeezed array of a kind."""
+    width = np.dtype(kind).itemsize
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(width, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
