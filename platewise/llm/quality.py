@@ -71,7 +71,7 @@ def word_vectors(docs: DataFrame) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["total"])
 
     partial = docs.select("text").mapInArrow(count, "total binary").rdd.map(lambda row: np.frombuffer(row.total))
-    total = partial.treeReduce(lambda a, b: a + b) if partial.getNumPartitions() else np.zeros(DIMENSIONS * WORD_SLOTS)
+    total = partial.treeReduce(lambda a, b: a + b, depth=4) if partial.getNumPartitions() else np.zeros(DIMENSIONS * WORD_SLOTS)
     vectors = total.reshape(DIMENSIONS, WORD_SLOTS).T
     return (vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)).astype(np.float32)
 

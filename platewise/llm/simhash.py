@@ -1,15 +1,15 @@
 """Group near-duplicate documents by 64-bit SimHash fingerprints of word shingles.
 
 Two fingerprints link if at most three bits differ.  Cut into two halves, one
-half then differs by at most one bit.  So each half is indexed under 32
+half then differs by at most one bit.  So each distinct half is indexed under 32
 variants, each without one of its bits: halves that differ in one bit agree on
-the variant without it.  Fingerprints that share a variant are compared, and
-linked groups are joined into components.
+the variant without it.  Fingerprints with equal or such close halves are
+compared, and linked groups are joined into components.
 
 Only distinct fingerprints take part; copies share one.  Near copies of one
-text can crowd a variant, so a crowded one is cut again: its fingerprints are
-indexed under variants of the quarters of the other half, after which at most
-2^18 can meet.  A group yields a spanning tree of links, never all its pairs.
+text can crowd a half, so a crowded group is cut again, by variants of the
+quarters of the other half, after which at most 2^18 fingerprints can meet.  A
+group yields a spanning tree of links, never all its pairs.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from platewise.llm.components import connected_components
@@ -29,6 +29,7 @@ SHINGLE_WORDS = 3
 MAX_BITS = 3
 HASH_SEED = 42
 CROWDED = 16_384
+ALL_BITS = (1 << 64) - 1
 HASHES_AT_ONCE = 65_536
 
 
@@ -52,9 +53,13 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
                         lambda: lambda texts: [[fingerprint(text, shingle_words) for text in texts]]).drop("text")
 
 
-def spanning_links(prints: np.ndarray, max_bits: int = MAX_BITS) -> Iterator[tuple[int, int]]:
+def spanning_links(prints: list[int], max_bits: int = MAX_BITS) -> Iterator[tuple[int, int]]:
     """Links that connect what lies within ``max_bits``, one fewer than there are members in each group."""
-    left = np.unique(prints)
+    if len(prints) == 2:
+        if ((prints[0] ^ prints[1]) & ALL_BITS).bit_count() <= max_bits:
+            yield prints[0], prints[1]
+        return
+    left = np.unique(np.array(prints, np.int64))
     while len(left):
         reached, left = [left[0]], left[1:]
         while reached and len(left):
@@ -66,44 +71,54 @@ def spanning_links(prints: np.ndarray, max_bits: int = MAX_BITS) -> Iterator[tup
                 left = left[~near]
 
 
-def _variants(half, bits: int):
-    """A number with each of its bits left out in turn, and that bit's place, as one bigint per variant."""
-    return F.transform(F.sequence(F.lit(0), F.lit(bits - 1)), lambda bit: half.bitwiseAND(
-        F.bitwise_not(F.call_function("shiftleft", F.lit(1).cast("long"), bit))) + F.call_function(
-        "shiftleft", bit.cast("long"), F.lit(32)))
+def _without_bit(number: Column, bit: Column) -> Column:
+    return number.bitwiseAND(F.bitwise_not(F.call_function("shiftleft", F.lit(1).cast("long"), bit)))
 
 
-def _part(start: int, bits: int):
+def _part(start: int, bits: int) -> Column:
     return F.shiftrightunsigned("print", start).bitwiseAND(F.lit((1 << bits) - 1).cast("long"))
 
 
+def _quarter_variants(start: int) -> Column:
+    """Variants of a quarter of a fingerprint, each without one of its 16 bits."""
+    return F.transform(F.sequence(F.lit(0), F.lit(15)), lambda bit: F.struct(
+        F.lit(start).alias("at"), bit.alias("bit"), _without_bit(_part(start, 16), bit).alias("rest")))
+
+
 def link_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS, crowded: int = CROWDED) -> DataFrame:
     """Links (a, b) that connect all distinct ``print`` values within ``max_bits`` (3 at most) of each other."""
     if max_bits > 3:
         raise ValueError("two halves find differences of up to 3 bits")
-    high = F.lit(1 << 40).cast("long")
-    indexed = prints.select("print", F.explode(F.concat(
-        _variants(_part(0, 32), 32), F.transform(_variants(_part(32, 32), 32), lambda v: v + high))).alias("variant"))
-    sizes = indexed.groupBy("variant").agg(F.count("*").alias("size"), F.min("print").alias("low"),
-                                           F.max("print").alias("high")).where("size > 1")
-    sizes = stored(sizes, "variant-sizes")
-    pairs = sizes.where((F.col("size") == 2) & (F.bit_count(F.col("low").bitwiseXOR(F.col("high"))) <= max_bits))
-
-    several = stored(indexed.join(sizes.where("size > 2").select("variant", "size"), "variant"), "shared-variants")
-    upper_half = F.col("variant") >= high
-    quarters = F.when(upper_half, F.concat(_variants(_part(0, 16), 16), F.transform(
-        _variants(_part(16, 16), 16), lambda v: v + high))).otherwise(F.concat(
-            _variants(_part(32, 16), 16), F.transform(_variants(_part(48, 16), 16), lambda v: v + high)))
-    groups = (several.where(F.col("size") <= crowded).select("variant", F.lit(-1).cast("long").alias("quarter"), "print")
-              .union(several.where(F.col("size") > crowded).select("variant", F.explode(quarters), "print"))
-              .groupBy("variant", "quarter").agg(F.collect_list("print").alias("prints")).where(F.size("prints") > 1))
+    members = prints.select("print", F.explode(F.array(
+        F.struct(F.lit(0).alias("side"), _part(0, 32).alias("half")),
+        F.struct(F.lit(32).alias("side"), _part(32, 32).alias("half")))).alias("h")).select("print", "h.side", "h.half")
+    halves = stored(members.groupBy("side", "half").agg(F.count("*").alias("members")), "fingerprint-halves")
+
+    # A variant has at most two halves: with and without the bit that it lacks.
+    variants = halves.select("side", "half", F.explode(F.sequence(F.lit(0), F.lit(31))).alias("bit"))
+    is_set = F.call_function("shiftright", F.col("half"), F.col("bit")).bitwiseAND(F.lit(1).cast("long"))
+    close = (variants.groupBy("side", "bit", _without_bit(F.col("half"), F.col("bit")).alias("rest"))
+             .agg(F.min(is_set).alias("least"), F.max(is_set).alias("most")).where("least < most"))
+    both = F.array(F.col("rest"), F.col("rest") + F.call_function("shiftleft", F.lit(1).cast("long"), F.col("bit")))
+    groups = close.select("side", "bit", "rest", F.explode(both).alias("half")).join(halves, ["side", "half"]).union(
+        halves.where("members > 1").select("side", "half", F.lit(-1), F.col("half"), "members"))
+    size = F.sum("members").over(Window.partitionBy("side", "bit", "rest"))
+    groups = stored(groups.select("side", "half", "bit", "rest", size.alias("size")), "close-halves")
+
+    near = members.join(groups, ["side", "half"])
+    other_quarters = F.when(F.col("side") == 0, F.concat(_quarter_variants(32), _quarter_variants(48))).otherwise(
+        F.concat(_quarter_variants(0), _quarter_variants(16)))
+    whole = F.array(F.struct(F.lit(-1).alias("at"), F.lit(-1).alias("bit"), F.lit(0).cast("long").alias("rest")))
+    together = near.select("side", "bit", "rest", "print", F.explode(
+        F.when(F.col("size") > crowded, other_quarters).otherwise(whole)).alias("quarter")).groupBy(
+        "side", "bit", "rest", "quarter").agg(F.collect_list("print").alias("prints")).where(F.size("prints") > 1)
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for (members,) in slices(batches):
-            links = [pair for group in members for pair in spanning_links(np.array(group, np.int64), max_bits)]
+        for (lists,) in slices(batches):
+            links = [pair for found in lists for pair in spanning_links(found, max_bits)]
             yield pa.RecordBatch.from_arrays([pa.array([pair[k] for pair in links], pa.int64()) for k in (0, 1)], ["a", "b"])
 
-    return pairs.select("low", "high").union(groups.select("prints").mapInArrow(link, "a long, b long")).toDF("a", "b")
+    return together.select("prints").mapInArrow(link, "a long, b long")
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS,
@@ -127,17 +142,17 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, m
 def keep_one_per_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """The document with the smallest ``doc_id`` of each near-duplicate group, with its columns as they came.
 
-    Rows without a doc_id stay only where their whole group has none.  Should
-    rows of one group share the smallest doc_id, one of them stays.
+    Should several rows have that doc_id, one of them stays.  Rows without a
+    doc_id stay once per text.
     """
-    groups = near_duplicate_groups(docs, shingle_words, max_bits)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("doc_id").agg(F.count("*").alias("rows"))
-    kept = stored(kept, "kept-documents")
-    single = kept.where("rows = 1 AND doc_id IS NOT NULL").select(F.col("doc_id").alias("kept_id"))
-    several = kept.where("rows > 1 AND doc_id IS NOT NULL").select(F.col("doc_id").alias("kept_id"))
-    return docs.join(single, docs["doc_id"] == single["kept_id"], "left_semi").union(
-        docs.join(several, docs["doc_id"] == several["kept_id"], "left_semi").dropDuplicates(["doc_id"])).union(
-        docs.where(docs["doc_id"].isNull() & F.lit(kept.where("doc_id IS NULL").count() > 0)).dropDuplicates(["text"]))
+    groups = stored(near_duplicate_groups(docs, shingle_words, max_bits), "near-duplicate-groups")
+    dropped = groups.where("doc_id <> component_id").select("doc_id").distinct()
+    repeated = stored(groups.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1").select("doc_id"),
+                      "repeated-documents")
+    left = docs.where("doc_id IS NOT NULL").join(dropped, "doc_id", "left_anti").select(docs.columns)
+    return left.join(repeated, "doc_id", "left_anti").select(docs.columns).union(
+        left.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"])).union(
+        docs.where("doc_id IS NULL").dropDuplicates(["text"]))
 
 
 def near_duplicates_job(spark: SparkSession, base: str) -> DataFrame:
