@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import os
 import unicodedata
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -28,7 +29,10 @@ from platewise.llm.support import slices, table
 WORD_VOCABULARY = "word_bpe_49k.json"
 LEAF_CHARS = 1024
 FIRST_WINDOW = 32
-KNOWN_WORDS = 300_000
+KNOWN_WORDS = 1_000_000
+WORDS_AT_ONCE = 1000
+WORD_END = "</w>"
+MARKS = b".,!?;:%*#&$|"
 
 
 def read_vocabulary(path: str | None = None) -> str:
@@ -47,6 +51,10 @@ class Encoder:
         self.tokenizer.no_padding()
         self.leaf_chars = leaf_chars
         self.words: dict[bytes, bytes] = {}
+        self.runs: dict[bytes, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith(WORD_END)]] = True
         apart = [self._plain([text])[0].ids for text in ("a", "b")]
         composed, decomposed = self._plain(["\u00e9", "e\u0301"])
         if self._plain([" a \n b "])[0].ids != apart[0] + apart[1] or composed.ids != decomposed.ids:
@@ -60,14 +68,46 @@ class Encoder:
         split = [(text or "").encode().split() for text in texts]
         if len(self.words) > KNOWN_WORDS:
             self.words.clear()
-        new = list({word for words in split for word in words} - self.words.keys())
-        short = [word for word in new if len(word) <= self.leaf_chars]
-        for word, found in zip(short, self.tokenizer.encode_batch_fast([w.decode() for w in short],
-                                                                       add_special_tokens=False), strict=True):
-            self.words[word] = np.array(found.ids, "<u4").tobytes()
+        new = {word for words in split for word in words} - self.words.keys()
         long = {word: self.encode_unsplit(word.decode()).tobytes() for word in new if len(word) > self.leaf_chars}
+        self._learn([word for word in new if word not in long])
         known = self.words if not long else self.words | long
-        return [b"".join([known[word] for word in words]) for words in split]
+        return [b"".join(map(known.__getitem__, words)) for words in split]
+
+    def _learn(self, words: list[bytes]) -> None:
+        """Encode new words; marks after a run of letters are always apart, so both are looked up on their own."""
+        if len(self.runs) > KNOWN_WORDS:
+            self.runs.clear()
+        letters, others, split = [], [], []
+        for word in words:
+            run = word.rstrip(MARKS).lower()
+            if run not in self.runs:
+                if not run.decode().isalpha():
+                    others.append(word)
+                    continue
+                letters.append(run)
+                self.runs[run] = b""
+            split.append((word, run, word[len(run):]))
+        for start in range(0, len(letters), WORDS_AT_ONCE):
+            self._encode_letters(letters[start:start + WORDS_AT_ONCE])
+        marks = list({marks for _, _, marks in split})
+        ids_of = dict(zip(marks, self._ids(marks), strict=True))
+        self.words.update((word, self.runs[run] + ids_of[marks]) for word, run, marks in split)
+        self.words.update(zip(others, self._ids(others), strict=True))
+
+    def _encode_letters(self, runs: list[bytes]) -> None:
+        """Encode many runs of letters as one text; each ends with the only token that ends a word."""
+        ids = np.frombuffer(self._ids([b" ".join(runs)])[0], "<u4")
+        ends = np.flatnonzero(self.ends_word[ids]) + 1
+        if len(ends) == len(runs):
+            found = [ids[a:b].tobytes() for a, b in zip([0, *ends.tolist()], ends.tolist(), strict=False)]
+        else:
+            found = self._ids(runs)
+        self.runs.update(zip(runs, found, strict=True))
+
+    def _ids(self, texts: list[bytes]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast([text.decode() for text in texts], add_special_tokens=False)
+        return [array("I", one.ids).tobytes() for one in found]
 
     def decode(self, ids: list[bytes]) -> list[str]:
         return self.tokenizer.decode_batch([np.frombuffer(x, "<u4").tolist() for x in ids],

@@ -14,6 +14,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 from zlib import crc32
 
 import numpy as np
@@ -44,7 +45,13 @@ class WordSlots(dict):
         return place
 
     def of(self, text: str | None) -> np.ndarray:
-        return np.array([self[word] for word in TOKEN.findall(text or "")], np.int64)
+        return np.fromiter(map(self.__getitem__, TOKEN.findall(text or "")), np.int64)
+
+
+@lru_cache(maxsize=1)
+def word_slots() -> WordSlots:
+    """One table per worker process, so tasks share the words it has seen."""
+    return WordSlots()
 
 
 def index_vectors() -> np.ndarray:
@@ -57,7 +64,7 @@ def index_vectors() -> np.ndarray:
 def word_vectors(docs: DataFrame) -> np.ndarray:
     """Unit context vectors of all places, summed over every ``text``; partial sums meet in a tree."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slots, index = WordSlots(), index_vectors()
+        slots, index = word_slots(), index_vectors()
         total = np.zeros((DIMENSIONS, WORD_SLOTS))
         gap = np.full(REACH, WORD_SLOTS)
         for (texts,) in slices(batches):
@@ -146,7 +153,7 @@ class QualityModel:
     network: Network
 
     def scorer(self):
-        slots = WordSlots()
+        slots = word_slots()
         return lambda texts: [self.network.probability(
             np.array([pooled(slots.of(text), self.vectors) for text in texts])).tolist()]
 
@@ -164,7 +171,7 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, sample_rows: int = SAM
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows))
 
     def prepare():
-        slots = WordSlots()
+        slots = word_slots()
         return lambda texts: [[pooled(slots.of(text), vectors).tolist() for text in texts]]
 
     examples = with_columns(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), ["text"],

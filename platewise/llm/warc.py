@@ -11,6 +11,8 @@ jump twice as far in each round.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -151,35 +153,43 @@ def verify_chain(candidates: DataFrame) -> DataFrame:
         "file", "block", "place", "start", F.coalesce("owner", "carried").alias("owner"))
 
 
-def read_archives(spark: SparkSession, path: str) -> DataFrame:
+def _parsed(records: DataFrame, keep: Callable[[Column], Column]) -> DataFrame:
+    """Replace the text of records in ``value`` by their header fields and what ``keep`` makes of the payload."""
+    others = [name for name in records.columns if name != "value"]
+    length = _field("Content-Length").try_cast("int")
+    http = F.octet_length(F.substring_index(F.col("body").cast("string"), BREAK, 1)) + len(BREAK)
+    kind = _field("WARC-Type")
+    return (records.withColumn("header", F.substring_index(F.col("value").cast("string"), BREAK, 1))
+            .withColumn("body", F.substring("value", F.octet_length("header") + len(BREAK) + 1, length))
+            .select(*others, kind.alias("record_type"), _field("WARC-Record-ID").alias("record_id"),
+                    _field("WARC-Target-URI").alias("target_uri"), _field("WARC-Refers-To").alias("refers_to"),
+                    F.regexp_replace(_field("WARC-Payload-Digest"), "^sha1:", "").alias("digest"),
+                    keep(F.when(kind != "revisit", F.substring("body", http + 1, length))).alias("payload")))
+
+
+def read_archives(spark: SparkSession, path: str, keep: Callable[[Column], Column] = lambda payload: payload) -> DataFrame:
     """Records of all archives below a path: file, offset, record_type, record_id, target_uri, refers_to, digest, payload.
 
-    ``payload`` is what follows the HTTP header, null for a revisit.  Text that
-    looks like a record but lies inside a payload stays part of it.  Archives
-    must not be compressed; records behind a damaged one are not reached.
+    The payload is what follows the HTTP header, null for a revisit.  ``keep``
+    may turn it into something smaller, such as a digest, before records are
+    shuffled.  Text that looks like a record but lies inside a payload stays
+    part of it.  Archives must not be compressed; records behind a damaged one
+    are not reached.
     """
     pieces, candidates = _pieces(spark, path)
-    owners = verify_chain(candidates).where("owner IS NOT NULL")
+    pieces = pieces.withColumn("value", F.col("value").cast("binary"))
     whole = F.count("*").over(Window.partitionBy("file", "owner")) == 1
-    owners = stored(owners.withColumn("whole", whole).select("file", "block", "place", "start", "owner", "whole"),
-                    "record-pieces")
-    parts = pieces.withColumn("value", F.col("value").cast("binary")).join(owners, ["file", "block", "place"])
-    single = parts.where("whole").select("file", "owner", "value")
+    owners = verify_chain(candidates).where("owner IS NOT NULL").withColumn("whole", whole)
+    owners = owners.select("file", "block", "place", "start", F.col("owner").alias("offset"), "whole")
+    owners = stored(owners, "record-pieces")
+    single = _parsed(pieces, keep).join(owners.where("whole").drop("start", "whole"), ["file", "block", "place"])
+
+    parts = pieces.join(stored(owners.where("NOT whole"), "split-records"), ["file", "block", "place"])
     magic = F.lit(f"\n{MAGIC}".encode())
     joined = F.aggregate(F.array_sort(F.collect_list(F.struct("start", "value"))), F.lit(None).cast("binary"),
                          lambda text, part: F.coalesce(F.concat(text, magic, part["value"]), part["value"]))
-    several = parts.where("NOT whole").groupBy("file", "owner").agg(joined.alias("value"))
-
-    records = single.union(several).withColumn("header", F.substring_index(F.col("value").cast("string"), BREAK, 1))
-    length = _field("Content-Length").cast("int")
-    records = records.withColumn("body", F.substring("value", F.octet_length("header") + len(BREAK) + 1, length))
-    http = F.octet_length(F.substring_index(F.col("body").cast("string"), BREAK, 1)) + len(BREAK)
-    kind = _field("WARC-Type")
-    return records.select(
-        "file", F.col("owner").alias("offset"), kind.alias("record_type"), _field("WARC-Record-ID").alias("record_id"),
-        _field("WARC-Target-URI").alias("target_uri"), _field("WARC-Refers-To").alias("refers_to"),
-        F.regexp_replace(_field("WARC-Payload-Digest"), "^sha1:", "").alias("digest"),
-        F.when(kind != "revisit", F.substring("body", http + 1, length)).alias("payload"))
+    several = _parsed(parts.groupBy("file", "offset").agg(joined.alias("value")), keep)
+    return single.select(several.columns).union(several)
 
 
 def archive_round_trip_job(spark: SparkSession, base: str) -> DataFrame:
@@ -187,9 +197,10 @@ def archive_round_trip_job(spark: SparkSession, base: str) -> DataFrame:
     path = work_path(spark, "archives")
     write_archives(table(spark, base, "pages"), path)
     page = r"<urn:page:(.*)>"
-    found = stored(read_archives(spark, path).select(
-        F.regexp_extract("record_id", page, 1).try_cast("long").alias("page_id"),
-        F.octet_length("payload").cast("long").alias("bytes"), base32_sha1(F.col("payload")).alias("own_digest"),
+    records = read_archives(spark, path, lambda payload: F.struct(
+        F.octet_length(payload).cast("long").alias("bytes"), base32_sha1(payload).alias("own_digest")))
+    found = stored(records.select(
+        F.regexp_extract("record_id", page, 1).try_cast("long").alias("page_id"), "payload.bytes", "payload.own_digest",
         "digest", "record_type", F.regexp_extract("refers_to", page, 1).try_cast("long").alias("refers_to")), "records")
     responses = stored(found.where("record_type = 'response'").select(
         F.col("page_id").alias("refers_to"), F.col("own_digest").alias("digest"),

@@ -41,7 +41,8 @@ def test_long_unsplit_text_equals_plain_encoding(vocabulary, alphabet):
 def test_white_space_of_all_kinds(vocabulary):
     coder = Encoder(vocabulary)
     texts = ["", None, "  ", "One  two\n\nthree\t'S", "a b c\x1cd\x85e", "x ́y", "<|endoftext|> end <|startoftext|>",
-             "I'm we'll THEY'RE", "İstanbul ΣΑΣ", "word " * 3000]
+             "I'm we'll THEY'RE", "İstanbul ΣΑΣ", "word " * 3000,
+             "(x) (x), (x)., a1 a1, a1!! don't don't, end. END.%%% ,,, é, É! ª, x.y, x.y"]
     for text, ids in zip(texts, coder.encode(texts), strict=True):
         assert np.frombuffer(ids, "<u4").tolist() == plain(coder, text or "")
 
