@@ -22,7 +22,7 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
     steps once, and gives the optimizer the table's true size.
     """
     path = work_path(frame.sparkSession, name)
-    frame.write.parquet(path)
+    frame.write.parquet(path, compression="zstd")
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
