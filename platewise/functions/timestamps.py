@@ -37,8 +37,12 @@ def epoch_ms_to_timestamp(ms) -> Column:
 
 
 def utc_wall(ts) -> Column:
-    """The UTC wall-clock reading of an instant, as ``TIMESTAMP_NTZ``."""
-    return F.convert_timezone(None, F.lit("UTC"), _col(ts))
+    """The UTC wall-clock reading of an instant, as ``TIMESTAMP_NTZ``.
+
+    Counted from the epoch, so hours that a clock change repeats in the session's time zone stay apart.
+    """
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_add("MICROSECOND", F.unix_micros(_col(ts)), epoch)
 
 
 def utc_date(ts) -> Column:

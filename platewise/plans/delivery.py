@@ -156,8 +156,8 @@ def delayed_orders(silver: DataFrame, min_minutes: float = 45.0, max_minutes: fl
 
 
 def alert_id(cols=DELAYED_COLUMNS[:-1]) -> Column:
-    """Deterministic alert id: a hash of the delayed row (without its processing time)."""
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols])), 256)
+    """Deterministic alert id: a hash of the delayed row (without its processing time), the same in every time zone."""
+    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols]), {"timeZone": "UTC"}), 256)
 
 
 def alert_text() -> Column:

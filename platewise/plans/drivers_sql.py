@@ -60,7 +60,7 @@ DRIVER_EARNINGS_TREND_SQL = r"""
 SELECT shift_id, driver_id, start_time, earnings_brl,
        avg(earnings_brl) OVER (w ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS avg_3_shifts,
        sum(earnings_brl) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running_earnings,
-       coalesce(earnings_brl - lag(earnings_brl) OVER w, 0.0) AS change_from_previous
+       CASE WHEN rank() OVER w = 1 THEN 0.0 ELSE earnings_brl - lag(earnings_brl) OVER w END AS change_from_previous
 FROM shift_src WINDOW w AS (PARTITION BY driver_id ORDER BY start_time, shift_id)"""
 
 ROUTE_DISTANCE_CHECK_SQL = r"""

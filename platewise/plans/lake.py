@@ -103,9 +103,9 @@ REPORT_VIEWS = [
     ("valid_orders", """
         SELECT order_id, user_key, restaurant_key, driver_key,
                try_to_timestamp(order_date || ' +00:00', 'yyyy-MM-dd HH:mm:ss[.SSSSSS] XXX') AS order_ts,
-               CAST(total_amount AS DECIMAL(10,2)) AS total_amount
+               TRY_CAST(total_amount AS DECIMAL(10,2)) AS total_amount
         FROM (SELECT DISTINCT * FROM order_feed)
-        WHERE order_id IS NOT NULL AND total_amount > 0"""),
+        WHERE order_id IS NOT NULL AND total_amount > 0 AND TRY_CAST(total_amount AS DECIMAL(10,2)) IS NOT NULL"""),
     ("restaurant_orders", """
         SELECT l.restaurant_id, l.latest.name AS name, l.latest.cuisine_type AS cuisine_type,
                l.latest.city AS city, o.order_id, o.total_amount, o.order_ts

@@ -158,7 +158,7 @@ def cuisine_economics(latest: DataFrame, valid: DataFrame) -> DataFrame:
         F.avg("average_rating").alias("avg_rating"),
         F.stddev_samp("average_rating").alias("stddev_rating"),
         F.percentile("average_rating", 0.5).alias("median_rating"),
-        _r2(F.count_if(F.col("average_rating") >= 4) * 100.0 / F.count("average_rating")).alias("high_share_pct"),
+        _r2(F.try_divide(F.count_if(F.col("average_rating") >= 4) * 100.0, F.count("average_rating"))).alias("high_share_pct"),
         (F.coalesce(F.sum("revenue"), F.lit(0)) / F.count(F.lit(1))).cast("double").alias("revenue_per_restaurant"),
         (F.coalesce(F.sum("orders"), F.lit(0)) / F.count(F.lit(1))).cast("double").alias("orders_per_restaurant"))
     return g
@@ -202,7 +202,7 @@ def peer_comparison(latest: DataFrame, valid: DataFrame) -> DataFrame:
     mean = F.col("__mean")
     out = j.select(
         "restaurant_id", "cuisine_type", "city", "average_rating",
-        _r2((F.col("average_rating") - mean) * 100.0 / mean).alias("pct_above_cuisine"),
+        _r2(F.try_divide((F.col("average_rating") - mean) * 100.0, mean)).alias("pct_above_cuisine"),
         "revenue")
     out = value_rank(out, "revenue", ["cuisine_type"], out="revenue_rank_cuisine")
     out = value_rank(out, "revenue", ["city"], out="revenue_rank_city")

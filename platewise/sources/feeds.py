@@ -71,15 +71,16 @@ def stream_path(spark: SparkSession, path: str, schema: StructType, fmt: str = "
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """A file-source stream over ``path``.
 
-    A file source watches a folder; when ``path`` names a single file the
-    stream watches its folder and admits only that file name.
+    A file source watches a folder; when ``path`` is a single file the stream
+    watches the folder around it and admits only that file name.
     """
     reader = spark.readStream.schema(schema).format(fmt)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    leaf = path.rstrip("/").rsplit("/", 1)
-    if len(leaf) == 2 and "." in leaf[1]:
-        return reader.option("pathGlobFilter", leaf[1]).load(leaf[0])
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.exists(place) and files.getFileStatus(place).isFile():
+        return reader.option("pathGlobFilter", place.getName()).load(place.getParent().toString())
     return reader.load(path)
 
 

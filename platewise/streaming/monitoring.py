@@ -24,8 +24,6 @@ from platewise.sources.feeds import stream_feed
 from platewise.streaming.runner import run_to_end, start_file_sink
 from platewise.session import work_path
 
-LATENESS = "4 hours"
-
 
 def bronze_order_stream(spark: SparkSession, base: str) -> DataFrame:
     return delivery.typed_orders_with_file(stream_feed(spark, base, "order_feed"))
@@ -48,16 +46,18 @@ def ingest_bronze_status(spark: SparkSession, base: str, root: str) -> DataFrame
     return spark.read.parquet(f"{root}/bronze_status")
 
 
-def delayed_order_stream(orders: DataFrame, statuses: DataFrame, lateness: str = LATENESS) -> DataFrame:
+def delayed_order_stream(orders: DataFrame, statuses: DataFrame, lateness: str | None = None) -> DataFrame:
     """Delayed silver rows from two streams.
 
     Only rows with a matching status can be delayed, so an inner join gives
     exactly the delayed rows of the left-joined silver table, and it emits
-    each match as soon as both sides have arrived.
+    each match as soon as both sides have arrived.  Every row finds its match
+    however late it comes; ``lateness`` bounds the join's state by giving up
+    rows that come later than that.
     """
-    o = orders.withWatermark("dt_current_timestamp", lateness)
-    s = statuses.withWatermark("dt_current_timestamp", lateness)
-    joined = delivery.join_order_status(o, s, how="inner")
+    if lateness:
+        orders, statuses = (side.withWatermark("dt_current_timestamp", lateness) for side in (orders, statuses))
+    joined = delivery.join_order_status(orders, statuses, how="inner")
     kept = joined.where(F.col("order_id").isNotNull() & F.col("order_date").isNotNull()
                         & F.coalesce(F.col("total_amount") > 0, F.lit(False)))
     return delivery.delayed_orders(delivery.delivery_flags(kept))
