@@ -1,7 +1,7 @@
 """Encode texts with a byte-pair vocabulary and decode them again, exactly as the tokenizers library does.
 
 The vocabularies served here drop white space, so a text is the sequence of its
-words and each distinct word is encoded once per task.  A word too long for
+words and each distinct word is encoded once per process.  A word too long for
 that (a text without white space, a base64 block) is cut into leaves that are
 encoded side by side and joined as a tree: at each join a window around the cut
 is encoded again, and grows until it shares a token with either side.  A token
@@ -20,6 +20,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -29,10 +30,11 @@ from platewise.llm.support import slices, table
 WORD_VOCABULARY = "word_bpe_49k.json"
 LEAF_CHARS = 1024
 FIRST_WINDOW = 32
-KNOWN_WORDS = 1_000_000
+KNOWN_PIECES = 1_000_000
 WORDS_AT_ONCE = 1000
+TEXTS_AT_ONCE = 2048
 WORD_END = "</w>"
-MARKS = b".,!?;:%*#&$|"
+MARKS = ".,!?;:%*#&$|"
 
 
 def read_vocabulary(path: str | None = None) -> str:
@@ -50,8 +52,7 @@ class Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.leaf_chars = leaf_chars
-        self.words: dict[bytes, bytes] = {}
-        self.runs: dict[bytes, bytes] = {}
+        self.pieces: dict[str, bytes] = {}
         vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith(WORD_END)]] = True
@@ -65,48 +66,58 @@ class Encoder:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; none for a null or empty one."""
-        split = [(text or "").encode().split() for text in texts]
-        if len(self.words) > KNOWN_WORDS:
-            self.words.clear()
-        new = {word for words in split for word in words} - self.words.keys()
-        long = {word: self.encode_unsplit(word.decode()).tobytes() for word in new if len(word) > self.leaf_chars}
-        self._learn([word for word in new if word not in long])
-        known = self.words if not long else self.words | long
-        return [b"".join(map(known.__getitem__, words)) for words in split]
-
-    def _learn(self, words: list[bytes]) -> None:
-        """Encode new words; marks after a run of letters are always apart, so both are looked up on their own."""
-        if len(self.runs) > KNOWN_WORDS:
-            self.runs.clear()
-        letters, others, split = [], [], []
-        for word in words:
-            run = word.rstrip(MARKS).lower()
-            if run not in self.runs:
-                if not run.decode().isalpha():
-                    others.append(word)
-                    continue
-                letters.append(run)
-                self.runs[run] = b""
-            split.append((word, run, word[len(run):]))
+        words = pc.ascii_split_whitespace(pc.fill_null(pa.array(texts, pa.string()), ""))
+        coded = words.flatten().dictionary_encode()
+        found = self._word_ids(coded.dictionary).take(coded.indices)
+        ends = found.offsets.to_numpy()[words.offsets.to_numpy()] * 4
+        ids = memoryview(found.values.to_numpy()).cast("B")
+        return [bytes(ids[a:b]) for a, b in zip(ends.tolist(), ends[1:].tolist(), strict=False)]
+
+    def _word_ids(self, words: pa.StringArray) -> pa.ListArray:
+        """Ids of distinct words.
+
+        Marks after a run of letters are always apart from it.  So both are
+        looked up on their own, which leaves far fewer pieces to encode.
+        """
+        runs = pc.utf8_rtrim(words, MARKS)
+        lettered = pc.utf8_is_alpha(runs)
+        words = pc.if_else(lettered, pc.ascii_lower(words), words)
+        cuts = np.zeros(2 * len(words) + 1, np.int32)
+        np.cumsum(pc.binary_length(words), out=cuts[2::2])
+        cuts[1::2] = cuts[:-1:2] + pc.binary_length(pc.if_else(lettered, runs, words)).to_numpy()
+        pieces = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), words.buffers()[2]).dictionary_encode()
+        names = pieces.dictionary.to_pylist()
+        if len(self.pieces) > KNOWN_PIECES:
+            self.pieces.clear()
+        ids = list(map(self.pieces.get, names))
+        new = [k for k, found in enumerate(ids) if found is None]
+        self._learn([names[k] for k in new])
+        for k in new:
+            ids[k] = self.pieces[names[k]]
+        ends = np.cumsum([0, *map(len, ids)]) // 4
+        known = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), "<i4")))
+        both = known.take(pieces.indices)
+        return pa.ListArray.from_arrays(both.offsets.take(pa.array(np.arange(0, len(cuts), 2))), both.values)
+
+    def _learn(self, pieces: list[str]) -> None:
+        """Encode new pieces, runs of letters many at once."""
+        letters = [piece for piece in pieces if piece.isalpha() and len(piece) <= self.leaf_chars]
         for start in range(0, len(letters), WORDS_AT_ONCE):
-            self._encode_letters(letters[start:start + WORDS_AT_ONCE])
-        marks = list({marks for _, _, marks in split})
-        ids_of = dict(zip(marks, self._ids(marks), strict=True))
-        self.words.update((word, self.runs[run] + ids_of[marks]) for word, run, marks in split)
-        self.words.update(zip(others, self._ids(others), strict=True))
-
-    def _encode_letters(self, runs: list[bytes]) -> None:
-        """Encode many runs of letters as one text; each ends with the only token that ends a word."""
-        ids = np.frombuffer(self._ids([b" ".join(runs)])[0], "<u4")
-        ends = np.flatnonzero(self.ends_word[ids]) + 1
+            self._learn_letters(letters[start:start + WORDS_AT_ONCE])
+        others = [piece for piece in pieces if piece not in self.pieces]
+        short = [piece for piece in others if len(piece) <= self.leaf_chars]
+        self.pieces.update(zip(short, self._ids(short), strict=True))
+        self.pieces.update((piece, self.encode_unsplit(piece).tobytes()) for piece in others if len(piece) > self.leaf_chars)
+
+    def _learn_letters(self, runs: list[str]) -> None:
+        """Encode runs of letters as one text; each ends with the only token that ends a word."""
+        ids = self._ids([" ".join(runs)])[0]
+        ends = (np.flatnonzero(self.ends_word[np.frombuffer(ids, "<u4")]) * 4 + 4).tolist()
         if len(ends) == len(runs):
-            found = [ids[a:b].tobytes() for a, b in zip([0, *ends.tolist()], ends.tolist(), strict=False)]
-        else:
-            found = self._ids(runs)
-        self.runs.update(zip(runs, found, strict=True))
+            self.pieces.update((run, ids[a:b]) for run, a, b in zip(runs, [0, *ends], ends, strict=False))
 
-    def _ids(self, texts: list[bytes]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast([text.decode() for text in texts], add_special_tokens=False)
+    def _ids(self, texts: list[str]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [array("I", one.ids).tobytes() for one in found]
 
     def decode(self, ids: list[bytes]) -> list[str]:
@@ -180,7 +191,7 @@ def encode_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = encoder(vocabulary)
-        for doc_ids, texts in slices(batches):
+        for doc_ids, texts in slices(batches, TEXTS_AT_ONCE):
             found = coder.encode(texts)
             ends = np.cumsum([0] + [len(x) // 4 for x in found]).astype(np.int32)
             ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(found), "<i4")))

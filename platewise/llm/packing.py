@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from platewise.llm.bpe import encoder, read_vocabulary
+from platewise.llm.bpe import TEXTS_AT_ONCE, encoder, read_vocabulary
 from platewise.llm.support import slices, stored, table, with_columns
 
 CAPACITY = 4096
@@ -44,7 +44,7 @@ def cut_documents(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY, wi
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder, part = encoder(vocabulary), TaskContext.get().partitionId()
         seen: dict[int, int] = {}
-        for doc_ids, texts in slices(batches):
+        for doc_ids, texts in slices(batches, TEXTS_AT_ONCE):
             rows = []
             for doc_id, ids in zip(doc_ids, coder.encode(texts), strict=True):
                 ids += end
