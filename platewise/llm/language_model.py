@@ -1,17 +1,17 @@
-"""Score texts with a word n-gram model learned from the whole corpus.
+"""Score texts with a word pair model learned from the whole corpus.
 
-A word's probability depends on the word before it.  Words in that place are
-dealt over ``CLASSES`` hashed classes, so that the totals per class have a fixed
-size and every task can hold them; absolute discounting smooths the pair with
-the word's own frequency.
+A word's probability depends on the word before it; absolute discounting smooths
+the pair with the word's own frequency.
 
-The model is a trie, dealt over shards by word: the words, and below each the
-classes that it follows with a quantised log-probability.  All sorted parts of a
-level are Elias-Fano lists in one memory-mapped file, and a class is found by a
-successor search within the range of its word.
+The model is a trie, dealt over shards by the first word of a pair: the words,
+and below each the words that follow it with a quantised log-probability.  All
+sorted parts of a level are Elias-Fano lists in one memory-mapped file, and a
+follower is found by a successor search within the range of its word.  Totals of
+a word lie in its shard; the frequencies of its followers lie in others, which
+send them when the trie is built.
 
 Texts travel to the model, not the model to the texts: each task sends the
-words of its documents to their shards in packed arrays, and only sums per
+word pairs of its documents to their shards in packed arrays, and only sums per
 document come back.  A shard with very frequent words gets as many copies as
 its share of the text needs.
 """
@@ -32,8 +32,6 @@ from platewise.llm.quality import is_held_out
 from platewise.llm.succinct import EliasFano, expand, open_arrays, pack_arrays, squeeze
 from platewise.llm.support import slices, stored, table
 
-CLASS_BITS = 14
-CLASSES = 1 << CLASS_BITS
 END = b"\n"
 DISCOUNT = 0.75
 UNSEEN = 0.1
@@ -70,12 +68,12 @@ class Chunk:
         self.size += len(words)
 
     def events(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Hashes of the distinct words; per word of the texts its place there, the class before it and its document."""
-        hashes = np.array([xxhash.xxh64_intdigest(word) for word in self.places], np.uint64)
-        words = np.concatenate(self.texts)
-        before = np.concatenate([[0], words[:-1]])
-        docs = np.repeat(np.arange(len(self.docs)), [len(text) for text in self.texts])
-        return hashes, words, (hashes >> np.uint64(64 - CLASS_BITS)).astype(np.int64)[before], docs
+        """Sorted hashes of the distinct words; per word of the texts the place of the one before it, its own, and its document."""
+        hashes, places = np.unique(np.array([xxhash.xxh64_intdigest(word) for word in self.places], np.uint64),
+                                   return_inverse=True)
+        words = places[np.concatenate(self.texts)]
+        before = np.concatenate([places[:1], words[:-1]])
+        return hashes, before, words, np.repeat(np.arange(len(self.docs)), [len(text) for text in self.texts])
 
 
 def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[Chunk]:
@@ -104,40 +102,76 @@ def _joined(column: pa.ChunkedArray, kind: str) -> np.ndarray:
     return np.concatenate([expand(data, kind) for data in column.to_pylist()])
 
 
+def _in_shard(hashes: np.ndarray, shard: int, shards: int) -> np.ndarray:
+    return np.flatnonzero(hashes % np.uint64(shards) == shard)
+
+
 def count_words(docs: DataFrame, shards: int) -> DataFrame:
-    """Per shard its words, their pairs with classes and how often each occurs, summed over all texts."""
-    fields = ["shard", "hashes", "sizes", "classes", "counts"]
+    """Per shard its words and how often each occurs, and the words that follow each and how often, over all texts.
+
+    ``sizes`` has the number of different followers of each word, ``places``
+    where each of them stands among the ``followers`` of the shard.  A text's end
+    comes before its first word, so a word occurs as often before others as in all.
+    """
+    fields = ["shard", "hashes", "sizes", "followers", "places", "counts"]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
-            hashes, words, classes, _ = chunk.events()
-            pairs, counts = np.unique((words << CLASS_BITS) + classes, return_counts=True)
-            rows = [(shard, squeeze(own), squeeze(sizes.astype("<u4")), squeeze((pairs[part] % CLASSES).astype("<u2")),
-                     squeeze(counts[part].astype("<u8"))) for shard, own, sizes, part in by_shard(
-                         hashes, pairs >> CLASS_BITS, shards)]
+            hashes, before, words, _ = chunk.events()
+            pairs, counts = np.unique(before * len(hashes) + words, return_counts=True)
+            before, words = np.divmod(pairs, len(hashes))
+            rows = []
+            for shard, own, sizes, part in by_shard(hashes, before, shards):
+                followers, places = np.unique(words[part], return_inverse=True)
+                rows.append((shard, squeeze(own), squeeze(sizes.astype("<u4")), squeeze(hashes[followers]),
+                             squeeze(places.astype("<u4")), squeeze(counts[part].astype("<u8"))))
             yield pa.RecordBatch.from_arrays([pa.array(values) for values in zip(*rows, strict=True)], fields)
 
     def merge(rows: pa.Table) -> pa.Table:
         hashes, own = np.unique(_joined(rows["hashes"], "<u8"), return_inverse=True)
-        words = np.repeat(own, _joined(rows["sizes"], "<u4"))
-        pairs, places = np.unique((words << CLASS_BITS) + _joined(rows["classes"], "<u2"), return_inverse=True)
-        counts = np.bincount(places, _joined(rows["counts"], "<u8")).astype("<u8")
-        return pa.table([[rows["shard"][0].as_py()], [squeeze(hashes)],
-                         [squeeze(np.bincount(pairs >> CLASS_BITS).astype("<u4"))],
-                         [squeeze((pairs % CLASSES).astype("<u2"))], [squeeze(counts)]], fields)
+        lists = [expand(data, "<u8") for data in rows["followers"].to_pylist()]
+        starts = np.cumsum([0, *map(len, lists[:-1])])
+        followers, merged = np.unique(np.concatenate(lists), return_inverse=True)
+        places = np.concatenate([merged[start + expand(data, "<u4")] for start, data in
+                                 zip(starts, rows["places"].to_pylist(), strict=True)])
+        pairs, found = np.unique(np.repeat(own, _joined(rows["sizes"], "<u4")) * len(followers) + places, return_inverse=True)
+        counts = np.bincount(found, _joined(rows["counts"], "<u8"))
+        words, places = np.divmod(pairs, len(followers))
+        totals = np.bincount(words, counts).astype("<u8")
+        return pa.table([[rows["shard"][0].as_py()], [squeeze(hashes)], [squeeze(np.bincount(words).astype("<u4"))],
+                         [squeeze(followers)], [squeeze(places.astype("<u4"))], [squeeze(counts.astype("<u8"))],
+                         [squeeze(totals)], [len(hashes)], [int(totals.sum())]], [*fields, "totals", "words", "tokens"])
+
+    schema = "shard long, hashes binary, sizes binary, followers binary, places binary, counts binary"
+    return docs.select("text").mapInArrow(count, schema).groupBy("shard").applyInArrow(
+        merge, schema + ", totals binary, words long, tokens long")
+
+
+def count_followers(counted: DataFrame, shards: int) -> DataFrame:
+    """How often the followers in each ``shard`` occur in all texts, as one list from every shard (``home``) that counts some."""
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for columns in slices(batches, 1):
+            shard, followers = columns[0][0], expand(columns[1][0], "<u8")
+            rows = [(home, shard, squeeze(followers[part])) for home in range(shards)
+                    if len(part := _in_shard(followers, home, shards))]
+            yield pa.RecordBatch.from_arrays([pa.array(values) for values in zip(*rows, strict=True)],
+                                             ["home", "shard", "followers"])
 
-    schema = "shard long, hashes binary, sizes binary, classes binary, counts binary"
-    return docs.select("text").mapInArrow(count, schema).groupBy("shard").applyInArrow(merge, schema)
+    def answer(own: pa.Table, asked: pa.Table) -> pa.Table:
+        hashes, totals = expand(own["hashes"][0].as_py(), "<u8"), expand(own["totals"][0].as_py(), "<u8")
+        found = [squeeze(totals[np.searchsorted(hashes, expand(data, "<u8"))]) for data in asked["followers"].to_pylist()]
+        return pa.table([asked["shard"], asked["home"], pa.array(found, pa.binary())], ["shard", "home", "totals"])
+
+    asked = counted.select("shard", "followers").mapInArrow(ask, "home long, shard long, followers binary")
+    own = counted.select(F.col("shard").alias("home"), "hashes", "totals")
+    return own.groupBy("home").cogroup(asked.groupBy("home")).applyInArrow(answer, "shard long, home long, totals binary")
 
 
 class Totals:
-    """Sums over the whole corpus: tokens and distinct words, and per class its tokens and distinct followers."""
+    """Tokens and distinct words of the whole corpus."""
 
-    def __init__(self, rows: np.ndarray):
-        self.distinct = int(rows[-1])
-        self.after, self.followers = rows[:CLASSES], rows[CLASSES:-1]
-        self.tokens = int(self.after.sum())
-        self.spare = np.where(self.after > 0, DISCOUNT * self.followers / np.maximum(self.after, 1), 1.0)
+    def __init__(self, tokens: int, distinct: int):
+        self.tokens, self.distinct = tokens, distinct
 
     def alone(self, counts: np.ndarray) -> np.ndarray:
         """Probability of words with these counts, whatever comes before."""
@@ -145,81 +179,105 @@ class Totals:
 
     @classmethod
     def of(cls, counted: DataFrame) -> Totals:
-        def add(row) -> np.ndarray:
-            classes, counts = expand(row.classes, "<u2"), expand(row.counts, "<u8")
-            return np.concatenate([np.bincount(classes, counts, CLASSES), np.bincount(classes, minlength=CLASSES),
-                                   [len(expand(row.hashes, "<u8"))]])
-        parts = counted.select("hashes", "classes", "counts").rdd.map(add)
-        empty = np.zeros(2 * CLASSES + 1)
-        return cls(parts.treeAggregate(empty, np.add, np.add) if parts.getNumPartitions() else empty)
+        return cls(*counted.select(*(F.coalesce(F.sum(name), F.lit(0)) for name in ("tokens", "words"))).first())
 
 
 class Trie:
-    """One shard of the model: words, their counts, and the classes before them with log-probabilities."""
+    """One shard of the model: words, their counts, and the words after them with log-probabilities.
+
+    A pair that was seen has the probability of its second word alone, times
+    what the first word leaves to pairs that it was not seen in, times a gain.
+    The trie holds the gain.
+    """
 
     def __init__(self, data: np.ndarray):
         parts = open_arrays(data)
-        self.words, self.counts, self.pointers, self.classes = (
-            EliasFano.open(*parts[at:at + 3]) for at in range(0, 12, 3))
-        self.codes = parts[12].view("<u2")
+        self.words, self.counts, self.pointers, self.followers, self.pairs = (
+            EliasFano.open(*parts[at:at + 3]) for at in range(0, 15, 3))
+        self.codes = parts[15].view("<u2")
 
     @staticmethod
-    def pack(hashes: np.ndarray, sizes: np.ndarray, classes: np.ndarray, counts: np.ndarray, totals: Totals) -> bytes:
+    def pack(hashes: np.ndarray, sizes: np.ndarray, followers: np.ndarray, places: np.ndarray, counts: np.ndarray,
+             alone: np.ndarray) -> bytes:
+        """Encode the counts of a shard; ``alone`` has the probability of each follower whatever comes before."""
         pointers = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)
         summed = np.concatenate([[0], np.cumsum(counts)]).astype(np.int64)
         words = np.repeat(np.arange(len(hashes)), sizes)
-        alone = totals.alone(np.diff(summed[pointers]))[words]
-        chance = (counts - DISCOUNT) / totals.after[classes] + totals.spare[classes] * alone
-        codes = np.minimum(np.round(-np.log10(chance) * QUANTA), 65535).astype("<u2")
-        lists = [hashes, summed[pointers], pointers, (words << CLASS_BITS) + classes]
+        gain = 1 + (counts - DISCOUNT) / (DISCOUNT * sizes[words] * alone[places])
+        codes = np.minimum(np.round(np.log10(gain) * QUANTA), 65535).astype("<u2")
+        lists = [hashes, summed[pointers], pointers, followers, words * len(followers) + places]
         return pack_arrays([part for values in lists for part in EliasFano.pack(values)] + [codes.view(np.uint8)])
 
-    def look_up(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Place of each word, -1 if it is unknown, and its count."""
-        size = self.words.size
-        places = self.words.successor(np.zeros(len(hashes), np.int64), np.full(len(hashes), size), hashes)
-        known = places < size
-        known[known] = self.words.at(places[known]) == hashes[known]
-        counts = np.zeros(len(hashes))
-        counts[known] = self.counts.at(places[known] + 1) - self.counts.at(places[known])
-        return np.where(known, places, -1), counts
-
-    def log_pairs(self, places: np.ndarray, classes: np.ndarray) -> np.ndarray:
-        """Log-probability of each word after a class; NaN for a pair that the model has not seen."""
-        found = np.full(len(places), np.nan)
+    @staticmethod
+    def _find(words: EliasFano, hashes: np.ndarray) -> np.ndarray:
+        """Place of each hash in a list, -1 if it is not there."""
+        places = words.successor(np.zeros(len(hashes), np.int64), np.full(len(hashes), words.size), hashes)
+        known = np.flatnonzero(places < words.size)
+        found = np.full(len(hashes), -1)
+        known = known[words.at(places[known]) == hashes[known]]
+        found[known] = places[known]
+        return found
+
+    def look_up(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Place of each word, -1 if it is unknown, its count, and the log-probability that it leaves to unseen pairs."""
+        places = self._find(self.words, hashes)
         known = np.flatnonzero(places >= 0)
         own = places[known]
+        counts, spare = np.zeros(len(hashes)), np.zeros(len(hashes))
+        counts[known] = self.counts.at(own + 1) - self.counts.at(own)
+        spare[known] = np.log10(DISCOUNT * (self.pointers.at(own + 1) - self.pointers.at(own)) / counts[known])
+        return places, counts, spare
+
+    def log_gains(self, words: np.ndarray, followers: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """Log of the gain of pairs, zero for unseen ones: places of first words, and hashes of second ones with places there."""
+        gains = np.zeros(len(words))
+        second = self._find(self.followers, followers)[places]
+        known = np.flatnonzero((words >= 0) & (second >= 0))
+        own = words[known]
         first, end = self.pointers.at(own).astype(np.int64), self.pointers.at(own + 1).astype(np.int64)
-        wanted = ((own << CLASS_BITS) + classes[known]).astype(np.uint64)
-        at = self.classes.successor(first, end, wanted)
+        wanted = (own * self.followers.size + second[known]).astype(np.uint64)
+        at = self.pairs.successor(first, end, wanted)
         inside = np.flatnonzero(at < end)
-        inside = inside[self.classes.at(at[inside]) == wanted[inside]]
-        found[known[inside]] = self.codes[at[inside]] / -QUANTA
-        return found
+        inside = inside[self.pairs.at(at[inside]) == wanted[inside]]
+        gains[known[inside]] = self.codes[at[inside]] / QUANTA
+        return gains
 
 
-EVENTS = ("shard long, copy long, chunk long, hashes binary, sizes binary, classes binary, places binary, "
-          "counts binary, doc_ids array<long>")
+EVENTS = ("shard long, copy long, chunk long, hashes binary, sizes binary, followers binary, seconds binary, "
+          "repeats binary, places binary, counts binary, doc_ids array<long>")
 SUMS = ("chunk long, places binary, n_tokens binary, n_known binary, base_score binary, score binary, "
         "doc_ids array<long>")
 SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
 def send_words(docs: DataFrame, copies: np.ndarray) -> DataFrame:
-    """Words of whole chunks of documents, packed per shard; frequent shards take turns between their copies."""
+    """Word pairs of whole chunks of documents, packed per shard; frequent shards take turns between their copies.
+
+    ``sizes`` has the number of different followers of each word, ``seconds``
+    their places in ``followers``, ``repeats`` in how many documents each pair
+    stands, ``places`` which ones and ``counts`` how often.
+    """
     names = [field.split()[0] for field in EVENTS.split(", ")]
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = TaskContext.get().partitionId() << 24
         for number, chunk in enumerate(chunks(batches), first):
-            hashes, words, classes, docs = chunk.events()
-            keys, counts = np.unique((words << (CLASS_BITS + 16)) + (classes << 16) + docs, return_counts=True)
-            home = int(hashes[0] % np.uint64(len(copies)))
-            rows = [(shard, number % int(copies[shard]), number, squeeze(own), squeeze(sizes.astype("<u4")),
-                     squeeze((keys[part] >> 16 & CLASSES - 1).astype("<u2")), squeeze((keys[part] & 65535).astype("<u2")),
-                     squeeze(counts[part].astype("<u4")), [doc[0] for doc in chunk.docs] if shard == home else None)
-                    for shard, own, sizes, part in by_shard(hashes, keys >> (CLASS_BITS + 16), len(copies))]
-            kinds = [pa.int64(), pa.int64(), pa.int64(), *[pa.binary()] * 5, pa.list_(pa.int64())]
+            hashes, before, words, docs = chunk.events()
+            keys, counts = np.unique((before * len(hashes) + words << 16) + docs, return_counts=True)
+            docs, keys = (keys & 65535).astype("<u2"), keys >> 16
+            starts = np.flatnonzero(np.diff(keys, prepend=-1))
+            repeats = np.diff(starts, append=len(keys))
+            before, words = np.divmod(keys[starts], len(hashes))
+            home, rows = int(hashes[0] % np.uint64(len(copies))), []
+            for shard, own, sizes, part in by_shard(hashes, before, len(copies)):
+                followers, seconds = np.unique(words[part], return_inverse=True)
+                times = repeats[part]
+                events = np.repeat(starts[part] - np.cumsum(times) + times, times) + np.arange(times.sum())
+                rows.append((shard, number % int(copies[shard]), number, squeeze(own), squeeze(sizes.astype("<u4")),
+                             squeeze(hashes[followers]), squeeze(seconds.astype("<u4")), squeeze(times.astype("<u4")),
+                             squeeze(docs[events]), squeeze(counts[events].astype("<u4")),
+                             [doc[0] for doc in chunk.docs] if shard == home else None))
+            kinds = [pa.int64(), pa.int64(), pa.int64(), *[pa.binary()] * 7, pa.list_(pa.int64())]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(values, kind) for values, kind in zip(zip(*rows, strict=True), kinds, strict=True)], names)
 
@@ -239,18 +297,21 @@ def score_documents(docs: DataFrame, learned: DataFrame) -> tuple[DataFrame, Tot
     counted = stored(count_words(learned, shards), "word-counts")
     totals = Totals.of(counted)
 
-    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in slices(batches, 1):
-            shard, hashes, sizes, classes, counts = (column[0] for column in columns)
-            counts = expand(counts, "<u8").astype(np.int64)
-            packed = Trie.pack(expand(hashes, "<u8"), expand(sizes, "<u4"), expand(classes, "<u2").astype(np.int64),
-                               counts, totals)
-            yield pa.RecordBatch.from_arrays([pa.array([shard]), pa.array([packed]), pa.array([int(counts.sum())])],
-                                             ["shard", "trie", "tokens"])
-
-    model = stored(counted.mapInArrow(build, "shard long, trie binary, tokens long"), "model-shards")
+    def build(own: pa.Table, answers: pa.Table) -> pa.Table:
+        shard, tokens = own["shard"][0].as_py(), own["tokens"][0].as_py()
+        hashes, sizes, followers, places, counts = (expand(own[name][0].as_py(), kind) for name, kind in (
+            ("hashes", "<u8"), ("sizes", "<u4"), ("followers", "<u8"), ("places", "<u4"), ("counts", "<u8")))
+        found = np.zeros(len(followers))
+        for home, data in zip(answers["home"].to_pylist(), answers["totals"].to_pylist(), strict=True):
+            found[_in_shard(followers, home, shards)] = expand(data, "<u8")
+        packed = Trie.pack(hashes, sizes, followers, places, counts, totals.alone(found))
+        return pa.table([[shard], [packed], [tokens]], ["shard", "trie", "tokens"])
+
+    model = (counted.select("shard", "hashes", "sizes", "followers", "places", "counts", "tokens").groupBy("shard")
+             .cogroup(count_followers(counted, shards).groupBy("shard"))
+             .applyInArrow(build, "shard long, trie binary, tokens long"))
     copies = np.ones(shards, np.int64)
-    for row in model.select("shard", "tokens").toLocalIterator():
+    for row in counted.select("shard", "tokens").toLocalIterator():
         copies[row.shard] = max(1, -(-row.tokens // SHARD_WORDS))
     copied = model.select("shard", "trie", F.explode(F.sequence(F.lit(0).cast("long"), F.greatest(
         F.lit(0).cast("long"), F.ceil(F.col("tokens") / SHARD_WORDS) - 1))).alias("copy"))
@@ -264,15 +325,18 @@ def score_documents(docs: DataFrame, learned: DataFrame) -> tuple[DataFrame, Tot
             rows = []
             for row in events.to_batches(max_chunksize=1):
                 _, _, chunk, *packed, doc_ids = (column[0].as_py() for column in row.columns)
-                hashes, sizes, classes, places, counts = map(expand, packed, ("<u8", "<u4", "<u2", "<u2", "<u4"))
-                words, classes = np.repeat(np.arange(len(hashes)), sizes), classes.astype(np.int64)
+                hashes, sizes, followers, seconds, repeats, places, counts = map(
+                    expand, packed, ("<u8", "<u4", "<u8", "<u4", "<u4", "<u2", "<u4"))
+                words = np.repeat(np.arange(len(hashes)), sizes)
                 if tries.num_rows:
-                    own, seen = trie.look_up(hashes)
-                    pairs = trie.log_pairs(own[words], classes)
+                    own, seen, spare = trie.look_up(hashes)
+                    gains = trie.log_gains(own[words], followers, seconds)
                 else:
-                    seen, pairs = np.zeros(len(hashes)), np.full(len(words), np.nan)
+                    seen, spare, gains = np.zeros(len(hashes)), np.zeros(len(hashes)), np.zeros(len(words))
+                # A text's words and its end are also what comes before them, so their own frequencies are summed here.
+                words, gains = np.repeat(words, repeats), np.repeat(gains, repeats)
                 alone = np.log10(totals.alone(seen))[words]
-                pairs = np.where(np.isnan(pairs), alone + np.log10(totals.spare)[classes], pairs)
+                pairs = alone + spare[words] + gains
                 docs, of = np.unique(places, return_inverse=True)
                 sums = [np.bincount(of, counts * values) for values in (1, seen[words] > 0, alone, pairs)]
                 rows.append((chunk, squeeze(docs), *(squeeze(part.astype(kind)) for part, kind in

@@ -6,7 +6,6 @@ from collections import Counter
 
 import numpy as np
 import pytest
-import xxhash
 
 from platewise.llm import language_model
 from platewise.llm.language_model import score_documents
@@ -32,25 +31,22 @@ def expected_scores(texts, learned):
     def tokens(text):
         return [*(text or "").encode().lower().split(), b"\n"]
 
-    def kind(word):
-        return xxhash.xxh64_intdigest(word) >> 50
     counts, pairs = Counter(), Counter()
     for text in learned:
         for before, word in zip([b"\n", *tokens(text)], tokens(text), strict=False):
             counts[word] += 1
-            pairs[kind(before), word] += 1
+            pairs[before, word] += 1
     after, followers = Counter(), Counter()
-    for (k, _), count in pairs.items():
-        after[k] += count
-        followers[k] += 1
+    for (before, _), count in pairs.items():
+        after[before] += count
+        followers[before] += 1
     for text in texts:
         base = score = 0
         for before, word in zip([b"\n", *tokens(text)], tokens(text), strict=False):
             alone = (counts[word] + 0.1) / (sum(counts.values()) + 0.1 * (len(counts) + 1))
-            k = kind(before)
             pair = alone
-            if after[k]:
-                pair = (max(0, pairs[k, word] - 0.75) + 0.75 * followers[k] * alone) / after[k]
+            if after[before]:
+                pair = (max(0, pairs[before, word] - 0.75) + 0.75 * followers[before] * alone) / after[before]
             base, score = base + math.log10(alone), score + math.log10(pair)
         yield len(tokens(text)), sum(word in counts for word in tokens(text)), base, score
 
@@ -73,3 +69,15 @@ def test_scores_equal_plain_sums(spark, monkeypatch):
     assert totals.tokens == sum(e[0] for e in expected_scores(texts[:40], []))
     assert score_documents(docs.limit(0), docs.limit(0))[0].count() == 0
     assert score_documents(docs, docs.limit(0))[0].count() == len(rows)
+
+
+def test_every_word_is_a_context_of_its_own(spark):
+    """With far more words than any fixed number of classes, each still foretells only its own followers."""
+    words = 40_000
+    learned = [" ".join(f"w{n} f{n % 7}" for n in range(start, start + 1000)) for start in range(0, words, 1000)]
+    texts = [f"w{n} f{(n + shift) % 7}" for n in range(0, words, 1999) for shift in (0, 3)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    scores, _ = score_documents(docs, spark.createDataFrame([(text,) for text in learned], "text string"))
+    found = {row.doc_id: row.score for row in scores.collect()}
+    for doc_id, expected in enumerate(expected_scores(texts, learned)):
+        assert found[doc_id] == pytest.approx(expected[3], abs=expected[0] / 8192 + 1e-5)
