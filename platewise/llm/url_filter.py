@@ -7,22 +7,21 @@ after one fewer, down to a uniform one.  A URL that no rule decides is judged by
 the log-likelihood ratio of the two models per character, against a threshold
 calibrated on rule-decided URLs that the models did not learn from.
 
-Counts are kept in a table of ``SLOTS`` hashed places, so the model has a fixed
-size however large the crawl is, and each URL is scored where it lies, without
-a join or a shuffle.
+Every run of characters has its own count, so the model grows with the crawl.
+It is a table, joined to the distinct runs of ``ORDER`` + 1 characters in the
+URLs; each of these gets one log-likelihood ratio, and an URL their mean.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platewise.llm.support import ASCII_UPPER, table
+from platewise.llm.support import ASCII_UPPER, stored, table
 
 ORDER = 3
-SLOTS = 1 << 16
 SMOOTHING = 2.0
 ALPHABET = 128.0
 CRAWL_RULES = (
@@ -58,61 +57,48 @@ def matching_rule(host: Column, path: Column, rules) -> Column:
     return F.coalesce(*fits, F.lit(None).cast("string"))
 
 
-def _slots(chars: Column, at: Column) -> tuple[list[Column], list[Column]]:
-    """Hashed places of the character at a position after 0..ORDER earlier ones, and of those contexts alone."""
-    window = [F.element_at(chars, at - back) for back in range(ORDER, -1, -1)]
+def _grams(text: Column) -> Column:
+    """Each character and the closing end mark, behind the ORDER characters or start marks before it."""
+    marked = F.concat(F.lit("\u0002" * ORDER), text, F.lit("\u0003"))
+    return F.transform(F.sequence(F.lit(1), F.length(marked) - ORDER), lambda at: F.substring(marked, at, ORDER + 1))
 
-    def place(kind: str, parts: list[Column]) -> Column:
-        return F.pmod(F.xxhash64(F.lit(kind), *parts), F.lit(SLOTS)).cast("int")
 
-    return ([place("gram", window[ORDER - size:]) for size in range(ORDER + 1)],
-            [place("context", window[ORDER - size:ORDER]) for size in range(ORDER + 1)])
+def _parts(gram: Column) -> Column:
+    """The last character after 0..ORDER earlier ones, then those contexts alone, numbered by ``place``."""
+    return F.array(*(F.struct(F.lit(size + kind * (ORDER + 1)).alias("place"),
+                              F.substring(gram, ORDER + 1 - size, size + 1 - kind).alias("part"))
+                     for kind in (0, 1) for size in range(ORDER + 1)))
 
 
-def _characters(text: Column) -> Column:
-    """Characters after ORDER start marks, closed by an end mark."""
-    marked = F.concat(F.lit("\u0002" * ORDER), text, F.lit("\u0003"))
-    return F.filter(F.split(marked, ""), lambda c: c != "")
+def fit_url_model(labelled: DataFrame) -> DataFrame:
+    """How often each ``part`` of a ``place`` occurs in the ``text`` rows labelled ``allow`` and ``block``."""
+    grams = (labelled.select("verdict", F.explode(_grams(F.col("text"))).alias("gram")).groupBy("gram")
+             .agg(F.count_if(F.col("verdict") == "allow").alias("allowed"),
+                  F.count_if(F.col("verdict") == "block").alias("blocked")))
+    return (grams.select("allowed", "blocked", F.inline(_parts(F.col("gram")))).groupBy("place", "part")
+            .agg(F.sum("allowed").alias("allowed"), F.sum("blocked").alias("blocked")))
 
 
-def fit_url_model(labelled: DataFrame) -> Row:
-    """Hashed character counts of the ``text`` rows labelled ``allow`` and ``block``, as two lists of numbers.
+def log_ratios(texts: DataFrame, model: DataFrame) -> DataFrame:
+    """Log-likelihood of each distinct ``text`` as accepted less that as rejected, per character, as ``score``.
 
-    Their size is fixed by SLOTS.  A class without rows has zero counts, which
-    makes its model uniform.
+    A class without rows in the model has a uniform distribution.
     """
-    places = F.transform(F.sequence(F.lit(ORDER + 1), F.size("chars")),
-                         lambda i: F.array(*(s for kind in _slots(F.col("chars"), i) for s in kind)))
-    counts = (labelled.select("verdict", _characters(F.col("text")).alias("chars"))
-              .select("verdict", F.explode(F.flatten(places)).alias("slot"))
-              .groupBy("slot")
-              .agg(F.count_if(F.col("verdict") == "allow").alias("allowed"),
-                   F.count_if(F.col("verdict") == "block").alias("blocked")))
-    every = labelled.sparkSession.range(SLOTS).select(F.col("id").cast("int").alias("slot"))
-    filled = every.join(counts, "slot", "left").fillna(0, ["allowed", "blocked"])
-    rows = F.array_sort(F.collect_list(F.struct("slot", "allowed", "blocked")))
-    return filled.agg(rows.alias("rows")).select(
-        F.array_join(F.transform("rows", lambda r: r["allowed"].cast("string")), " ").alias("allowed"),
-        F.array_join(F.transform("rows", lambda r: r["blocked"].cast("string")), " ").alias("blocked")).first()
-
-
-def log_ratio(chars: Column, model: Row) -> Column:
-    """Log-likelihood of an URL's characters as accepted less that as rejected, per character."""
-    def probability(counts: Column) -> Column:
+    def probability(verdict: str) -> Column:
         """Smoothed over longer and longer contexts; counts of grams come first, then those of contexts."""
-        return reduce(lambda shorter, size: ((counts[size] + SMOOTHING * shorter)
-                                             / (counts[size + ORDER + 1] + SMOOTHING)),
+        def count(place: int) -> Column:
+            return F.coalesce(F.col("seen")[place][verdict], F.lit(0))
+        return reduce(lambda shorter, size: (count(size) + SMOOTHING * shorter) / (count(size + ORDER + 1) + SMOOTHING),
                       range(ORDER + 1), F.lit(1.0 / ALPHABET))
 
-    allowed, blocked = (F.split(F.lit(counts), " ").cast("array<double>") for counts in model)
-    places = F.transform(F.sequence(F.lit(ORDER + 1), F.size(chars)),
-                         lambda i: F.array(*(s for kind in _slots(chars, i) for s in kind)))
-    counted = F.transform(places, lambda slots: F.struct(
-        F.transform(slots, lambda s: F.get(allowed, s)).alias("allowed"),
-        F.transform(slots, lambda s: F.get(blocked, s)).alias("blocked")))
-    summed = F.aggregate(counted, F.lit(0.0), lambda total, seen: total + F.ln(
-        probability(seen["allowed"]) / probability(seen["blocked"])))
-    return summed / (F.size(chars) - ORDER)
+    grams = texts.select("text").distinct().select("text", F.explode(_grams(F.col("text"))).alias("gram"))
+    parts = grams.select("gram").distinct().select("gram", F.inline(_parts(F.col("gram"))))
+    seen = parts.join(model, ["place", "part"], "left").groupBy("gram").agg(
+        F.array_sort(F.collect_list(F.struct("place", "allowed", "blocked"))).alias("seen"))
+    ratios = stored(seen.select("gram", F.ln(probability("allowed") / probability("blocked")).alias("ratio")), "url-grams")
+    # Sorted, so that rounding does not depend on the order of rows.
+    found = grams.join(ratios, "gram").groupBy("text").agg(F.array_sort(F.collect_list("ratio")).alias("ratios"))
+    return found.select("text", (F.aggregate("ratios", F.lit(0.0), lambda a, b: a + b) / F.size("ratios")).alias("score"))
 
 
 def judge_urls(pages: DataFrame, rules=CRAWL_RULES) -> DataFrame:
@@ -123,27 +109,28 @@ def judge_urls(pages: DataFrame, rules=CRAWL_RULES) -> DataFrame:
     to compare, and the model allows.  ``score`` is null where a rule decides.
     """
     verdict_of = F.create_map(*(F.lit(x) for rule in rules for x in rule))
-    judged = pages.drop("host", "path", "rule", "verdict", "score").select(
+    judged = pages.drop("host", "path", "rule", "verdict", "score", "url_text").select(
         "*", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
     judged = judged.withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
-    text = F.concat("host", "path")
-    known = judged.where(F.col("rule").isNotNull()).select(
-        text.alias("text"), verdict_of[F.col("rule")].alias("verdict"))
+    judged = judged.withColumn("url_text", F.concat("host", "path"))
+    open_case = F.col("rule").isNull()
+    known = judged.where(~open_case).select(F.col("url_text").alias("text"), verdict_of[F.col("rule")].alias("verdict"))
     held_out = F.crc32(F.col("text").cast("binary")) % 5 == 0
-    model = fit_url_model(known.where(~held_out))
+    model = stored(fit_url_model(known.where(~held_out)), "url-model")
 
-    scores = known.where(held_out).withColumn("chars", _characters(F.col("text"))).select(
-        "verdict", log_ratio(F.col("chars"), model).alias("score"))
-    means = scores.agg(F.avg(F.when(F.col("verdict") == "allow", F.col("score"))).alias("allowed"),
-                       F.avg(F.when(F.col("verdict") == "block", F.col("score"))).alias("blocked"))
+    tested = known.where(held_out)
+    scores = stored(log_ratios(tested.select("text").union(judged.where(open_case).select("url_text")), model), "url-scores")
+    means = tested.join(scores, "text").agg(
+        F.avg(F.when(F.col("verdict") == "allow", F.col("score"))).alias("allowed"),
+        F.avg(F.when(F.col("verdict") == "block", F.col("score"))).alias("blocked"))
     threshold = means.select(((F.col("allowed") + F.col("blocked")) / 2).alias("threshold")).scalar()
 
-    open_case = F.col("rule").isNull()
-    return (judged.withColumn("chars", F.when(open_case, _characters(text)))
-            .withColumn("score", F.when(open_case, log_ratio(F.col("chars"), model)))
+    scores = scores.select(F.col("text").alias("url_text"), F.col("score"))
+    scored = judged.where(open_case).join(scores, "url_text", "left").select(*judged.columns, "score")
+    return (scored.union(judged.where(~open_case).withColumn("score", F.lit(None).cast("double")))
             .withColumn("verdict", F.when(~open_case, verdict_of[F.col("rule")])
                         .when(F.col("score") < threshold, "block").otherwise("allow"))
-            .drop("chars"))
+            .drop("url_text"))
 
 
 def url_verdicts_job(spark: SparkSession, base: str) -> DataFrame:

@@ -1,13 +1,15 @@
 """Line rules, URL verdicts and quality scores on texts and URLs made up for the tests."""
 
+import math
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import Row
 
 from platewise.llm.line_rules import apply_line_rules, keep_clean, line_fails, measure, repeated_words
 from platewise.llm.quality import fit_quality_model, score_quality
-from platewise.llm.url_filter import judge_urls
+from platewise.llm.url_filter import fit_url_model, judge_urls, log_ratios
 
 WORDS = "river town people story winter harvest bridge market rain letter stone garden".split()
 PROSE = "\n".join(" ".join(f"{word}{n}" for word in WORDS) + "." for n in range(9))
@@ -60,6 +62,33 @@ def test_urls_follow_the_longest_rule_then_the_model(spark):
     assert judge_urls(pages.limit(0)).count() == 0
 
 
+def test_url_scores_equal_plain_counts(spark):
+    """More different runs of characters than 65,536, each with a count of its own."""
+    rng = random.Random(8)
+    letters = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789-_./é"
+    learned = [("".join(rng.choices(letters, k=60)), rng.choice(["allow", "block"])) for _ in range(3000)]
+    texts = [learned[0][0], "", "abc", "ééé/unseen?", "".join(rng.choices(letters, k=40))]
+
+    def grams(text):
+        marked = "\u0002" * 3 + text + "\u0003"
+        return [marked[at:at + 4] for at in range(len(marked) - 3)]
+    counts = {kind: Counter() for kind in ("allow", "block")}
+    for text, kind in learned:
+        counts[kind].update(key for gram in grams(text) for n in range(4) for key in (("gram", gram[3 - n:]),
+                                                                                     ("context", n, gram[3 - n:3])))
+    assert len(counts["allow"] | counts["block"]) > 1 << 16
+
+    def chance(gram, seen):
+        p = 1 / 128
+        for n in range(4):
+            p = (seen["gram", gram[3 - n:]] + 2 * p) / (seen["context", n, gram[3 - n:3]] + 2)
+        return p
+    model = fit_url_model(spark.createDataFrame(learned, "text string, verdict string"))
+    found = {r.text: r.score for r in log_ratios(spark.createDataFrame([(t,) for t in texts], "text string"), model).collect()}
+    assert found == {text: pytest.approx(sum(math.log(chance(g, counts["allow"]) / chance(g, counts["block"]))
+                                             for g in grams(text)) / len(grams(text))) for text in texts}
+
+
 def test_quality_scores_tell_held_out_texts_apart(spark):
     rng = random.Random(5)
     good, bad = "river town people story winter harvest".split(), "win cash click bonus !!! $$$".split()
