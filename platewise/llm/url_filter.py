@@ -42,6 +42,13 @@ def url_path(url: Column) -> Column:
     return F.regexp_extract(_after_scheme(url), r"^[^/?#]*([^?#]*)", 1)
 
 
+def url_text(url: Column) -> Column:
+    """What the models read: host and all that follows it; the whole URL if it has no ``://``, empty for null."""
+    host = url_host(url)
+    rest = F.substring(_after_scheme(url), F.length(host) + 1, F.length(url))
+    return F.coalesce(F.when(F.instr(url, "://") > 0, F.concat(host, rest)), url, F.lit(""))
+
+
 def _after_scheme(url: Column) -> Column:
     start = F.instr(url, "://")
     return F.coalesce(F.when(start > 0, F.substring(url, start + 3, F.length(url))), F.lit(""))
@@ -105,14 +112,14 @@ def judge_urls(pages: DataFrame, rules=CRAWL_RULES) -> DataFrame:
     """Host, path, rule, verdict (``allow`` or ``block``) and model score of every row with a ``url``.
 
     Other columns stay.  A null or malformed URL has an empty host and path and
-    goes to the model.  Without rule-decided URLs of both kinds there is nothing
+    goes to the model, which reads whole URLs, with query and fragment.  Without rule-decided URLs of both kinds there is nothing
     to compare, and the model allows.  ``score`` is null where a rule decides.
     """
     verdict_of = F.create_map(*(F.lit(x) for rule in rules for x in rule))
     judged = pages.drop("host", "path", "rule", "verdict", "score", "url_text").select(
         "*", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
     judged = judged.withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
-    judged = judged.withColumn("url_text", F.concat("host", "path"))
+    judged = judged.withColumn("url_text", url_text(F.col("url")))
     open_case = F.col("rule").isNull()
     known = judged.where(~open_case).select(F.col("url_text").alias("text"), verdict_of[F.col("rule")].alias("verdict"))
     held_out = F.crc32(F.col("text").cast("binary")) % 5 == 0

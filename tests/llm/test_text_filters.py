@@ -62,6 +62,14 @@ def test_urls_follow_the_longest_rule_then_the_model(spark):
     assert judge_urls(pages.limit(0)).count() == 0
 
 
+def test_models_read_queries_and_urls_without_scheme(spark):
+    urls = [f"http://a{n}.org/fr/?q=histoire{n}" for n in range(80)] + [f"http://b{n}.net/?q=zzqx{n}#zzqx" for n in range(80)]
+    odd = ["http://c.com/?q=histoire9", "http://c.com/?q=zzqx9#zzqx", "a9.org/fr/?q=histoire9", "b9.net/?q=zzqx9#zzqx"]
+    pages = spark.createDataFrame(list(enumerate(odd + urls)), "page_id long, url string")
+    found = {row.page_id: row.verdict for row in judge_urls(pages).collect()}
+    assert [found[n] for n in range(4)] == ["allow", "block"] * 2
+
+
 def test_url_scores_equal_plain_counts(spark):
     """More different runs of characters than 65,536, each with a count of its own."""
     rng = random.Random(8)
