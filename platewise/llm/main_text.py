@@ -30,6 +30,8 @@ LEAF_TAGS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd pre td th caption figcaption
 # Elements whose text is never shown as part of the page's prose.
 SILENT_TAGS = frozenset("head title script style noscript template svg math iframe object canvas audio video select "
                         "textarea button datalist".split())
+# Elements that can stand in a head; others end it, as its end tag may be left out.
+HEAD_TAGS = frozenset("base basefont bgsound head html link meta noframes noscript script style template title".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # A new element of the first kind ends an open one of the second kind.
 CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"),
@@ -90,6 +92,8 @@ class PageBlocks(HTMLParser):
         self.linked = self.elements = 0
 
     def handle_starttag(self, tag, attrs):
+        if tag == "body" or self.open[-1][0] == "head" and tag not in HEAD_TAGS:
+            self._end("head", frozenset(["template"]))
         if tag == "br":
             self.parts.append(" ")
         if tag in BLOCK_TAGS:
@@ -113,8 +117,12 @@ class PageBlocks(HTMLParser):
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
+        if self.counts.get("svg") or self.counts.get("math"):  # Elsewhere the slash has no meaning.
+            self._end(tag, frozenset())
 
     def handle_data(self, data):
+        if self.open[-1][0] == "head" and data.strip():
+            self._end("head", frozenset())
         if not any(self.counts.get(tag) for tag in SILENT_TAGS):
             self.parts.append(data)
             if self.counts.get("a"):

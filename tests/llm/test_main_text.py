@@ -26,6 +26,18 @@ def test_pages_with_different_markup():
         assert main_text(AROUND % body).split("\n") == ["Night & day", *PROSE], body
 
 
+def test_head_without_end_tag():
+    for start in ("<body>", "<div>", "<p>", "<svg/>", ""):
+        page = f"<html><head><meta charset=utf-8><title>T</title><style>p{{}}</style>\n{start}{PROSE[0]}"
+        assert main_text(page) == PROSE[0], start
+    assert main_text(f"<head><noscript><p>{PROSE[1]}</p></noscript><body><p>{PROSE[0]}") == PROSE[0]
+
+
+def test_self_closed_drawings_and_formulas():
+    for drawing in ("<svg/>", "<math/>", "<svg><svg/><path d='M0'/></svg>", "<svg><title/><g><text>Logo</text></g></svg>"):
+        assert main_text(f"<article><p>{drawing}{PROSE[0]}</p><p>{PROSE[1]}</p></article>").split("\n") == PROSE[:2], drawing
+
+
 def test_cut_is_the_cheapest_labelling():
     rng = random.Random(4)
     for _ in range(200):
