@@ -123,10 +123,11 @@ def link_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS, crowded: int
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS,
                           crowded: int = CROWDED) -> DataFrame:
-    """``doc_id``, ``print`` and ``component_id`` of every row with a ``text``.
+    """``doc_id``, ``print``, ``component_id`` and ``first_print`` of every row with a ``text``.
 
     ``component_id`` is the smallest doc_id among all documents that links lead
     to, the document itself included; it is null only if all of them are null.
+    ``first_print`` is the fingerprint of the document with that doc_id.
     Null and empty texts have fingerprint zero and link like any other.
     """
     prints = stored(fingerprints(docs, shingle_words), "fingerprints")
@@ -134,25 +135,32 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, m
     linked = connected_components(link_fingerprints(distinct, max_bits, crowded)).toDF("print", "component")
     classes = distinct.join(linked, "print", "left").select(
         "print", "first", F.coalesce("component", "print").alias("component"))
-    smallest = classes.groupBy("component").agg(F.min("first").alias("component_id"))
-    lookup = stored(classes.join(smallest, "component").select("print", "component_id"), "fingerprint-components")
-    return prints.join(lookup, "print").select("doc_id", "print", "component_id")
+    smallest = classes.groupBy("component").agg(
+        F.min(F.struct(F.col("first").isNull().alias("unnamed"), "first", "print")).alias("least"))
+    lookup = stored(classes.select("print", "component").join(smallest, "component").select(
+        "print", F.col("least.first").alias("component_id"), F.col("least.print").alias("first_print")), "fingerprint-components")
+    return prints.join(lookup, "print").select("doc_id", "print", "component_id", "first_print")
 
 
 def keep_one_per_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """The document with the smallest ``doc_id`` of each near-duplicate group, with its columns as they came.
 
-    Should several rows have that doc_id, one of them stays.  Rows without a
-    doc_id stay once per text.
+    A null doc_id loses to any other.  Rows whose doc_id is null or repeated are
+    told apart by their fingerprints, so different texts with one doc_id stay.
     """
     groups = stored(near_duplicate_groups(docs, shingle_words, max_bits), "near-duplicate-groups")
-    dropped = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    repeated = stored(groups.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1").select("doc_id"),
+    stays = F.col("doc_id").eqNullSafe(F.col("component_id")) & (F.col("print") == F.col("first_print"))
+    dropped = groups.where(F.col("doc_id").isNotNull() & ~stays).select("doc_id").distinct()
+    repeated = stored(groups.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select("doc_id"),
                       "repeated-documents")
-    left = docs.where("doc_id IS NOT NULL").join(dropped, "doc_id", "left_anti").select(docs.columns)
-    return left.join(repeated, "doc_id", "left_anti").select(docs.columns).union(
-        left.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"])).union(
-        docs.where("doc_id IS NULL").dropDuplicates(["text"]))
+    named = docs.where("doc_id IS NOT NULL")
+    single = named.join(dropped, "doc_id", "left_anti").join(repeated, "doc_id", "left_anti").select(docs.columns)
+    unclear = with_columns(named.join(repeated, "doc_id", "left_semi").select(docs.columns).union(docs.where("doc_id IS NULL")),
+                           ["text"], "row_print long", lambda: lambda texts: [[fingerprint(text, shingle_words) for text in texts]])
+    first = groups.where(stays).select(F.col("doc_id").alias("first_id"), "first_print")
+    found = unclear.join(first, (F.col("row_print") == F.col("first_print")) & F.col("doc_id").eqNullSafe(F.col("first_id")),
+                         "left_semi")
+    return single.union(found.dropDuplicates(["doc_id", "row_print"]).select(docs.columns))
 
 
 def near_duplicates_job(spark: SparkSession, base: str) -> DataFrame:

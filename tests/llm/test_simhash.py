@@ -85,3 +85,12 @@ def test_documents_with_copies_nulls_and_repeats(spark):
     assert kept.columns == docs.columns
     assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 4, 5, 7]
     assert near_duplicate_groups(docs.limit(0)).count() == 0
+
+
+def test_one_row_of_each_group_stays_with_repeated_and_null_ids(spark):
+    rows = [(1, "a b c d e"), (2, "A b c d e"), (2, "a text of its own under the same number"), (3, "first of two texts here"),
+            (3, "and the second one is different"), (None, "nobody numbered this text"), (None, "Nobody numbered  this text"),
+            (None, "a b c  d e")]
+    kept = keep_one_per_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.text.lower().split()[0]) for r in kept) == [
+        (0, "nobody"), (1, "a"), (2, "a"), (3, "and"), (3, "first")]
