@@ -1,7 +1,8 @@
 """Live delivery monitoring: bronze -> silver -> delayed orders, alerts and gold.
 
-The transforms take and return DataFrames and work unchanged on batch and
-streaming inputs; ``platewise.streaming.monitoring`` runs them incrementally.
+The transforms take and return DataFrames.  The jobs at the end compute them over
+whole feeds; ``platewise.streaming.order_tables`` keeps stored tables up to date
+with the same transforms.
 
 * ``bronze_orders`` / ``bronze_status`` type the raw feeds.
 * ``silver_order_status`` left-joins every order to its status events that
@@ -130,10 +131,9 @@ def delivery_flags(joined: DataFrame, delay_minutes: float = 15.0) -> DataFrame:
 def silver_order_status(bronze_o: DataFrame, bronze_s: DataFrame, max_gap: str = "2 hours",
                         delay_minutes: float = 15.0,
                         observation: Observation | str | None = None) -> tuple[DataFrame, Observation]:
-    """The silver order-status rows and the observation counting rows dropped per rule."""
-    joined = join_order_status(bronze_o, bronze_s, max_gap)
-    kept, obs = expect(joined, order_rules(), action="drop", observation=observation or "silver_order_status")
-    return delivery_flags(kept, delay_minutes), obs
+    """The silver order-status rows and the observation counting orders dropped per rule."""
+    kept, obs = expect(bronze_o, order_rules(), action="drop", observation=observation or "silver_order_status")
+    return delivery_flags(join_order_status(kept, bronze_s, max_gap), delay_minutes), obs
 
 
 IN_PROGRESS_STATUSES = ("Preparing", "Out for Delivery", "In Transit")

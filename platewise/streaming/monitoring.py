@@ -1,23 +1,12 @@
-"""Streaming delivery monitoring: bronze ingests and the delayed-order alert pipeline.
-
-* ``ingest_bronze_orders`` / ``ingest_bronze_status`` read the raw feeds as
-  file streams with declared schemas and append typed rows (with their
-  source file) to the bronze tables.
-* ``run_alert_pipeline`` joins the two streams (an inner stream-stream join
-  on the order id, bounded by the two-hour window), applies the silver rules
-  and flags, keeps the delayed rows, and appends them to the delayed-orders
-  table, the alert topic (a JSON file sink stands in where no broker exists)
-  and the alert archive.  Alert ids are hashes of the rows, so a replay writes
-  equal messages, and the file sinks' commit logs keep each batch exactly once.
-
-Watermarks on both sides bound the join state; the delay is set above the
-feeds' worst lateness (three hours), so no late event misses its partner.
+"""Bronze order and status tables, kept up to date by file streams.
+
+The raw feeds are read with declared schemas; typed rows are appended with the
+file that each came from.  ``order_tables`` builds the silver and gold tables.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from platewise.plans import delivery
 from platewise.sources.feeds import stream_feed
@@ -46,48 +35,6 @@ def ingest_bronze_status(spark: SparkSession, base: str, root: str) -> DataFrame
     return spark.read.parquet(f"{root}/bronze_status")
 
 
-def delayed_order_stream(orders: DataFrame, statuses: DataFrame, lateness: str | None = None) -> DataFrame:
-    """Delayed silver rows from two streams.
-
-    Only rows with a matching status can be delayed, so an inner join gives
-    exactly the delayed rows of the left-joined silver table, and it emits
-    each match as soon as both sides have arrived.  Every row finds its match
-    however late it comes; ``lateness`` bounds the join's state by giving up
-    rows that come later than that.
-    """
-    if lateness:
-        orders, statuses = (side.withWatermark("dt_current_timestamp", lateness) for side in (orders, statuses))
-    joined = delivery.join_order_status(orders, statuses, how="inner")
-    kept = joined.where(F.col("order_id").isNotNull() & F.col("order_date").isNotNull()
-                        & F.coalesce(F.col("total_amount") > 0, F.lit(False)))
-    return delivery.delayed_orders(delivery.delivery_flags(kept))
-
-
-def run_alert_pipeline(spark: SparkSession, base: str, root: str) -> dict[str, str]:
-    """Run the delayed-orders, alert-topic and archive streams to the end of the feeds."""
-    paths = {name: f"{root}/{name}" for name in ("delayed_orders", "alert_topic", "alert_archive")}
-    delayed = delayed_order_stream(delivery.typed_orders(stream_feed(spark, base, "order_feed")),
-                                   delivery.bronze_status(stream_feed(spark, base, "order_status"), lineage=False))
-    run_to_end(start_file_sink(delayed, paths["delayed_orders"], f"{root}/_checkpoints/delayed_orders"))
-    # The delayed-orders table feeds the alert streams; its commit log admits only committed files.
-    table = spark.readStream.schema(delayed.schema).parquet(paths["delayed_orders"])
-    queries = [
-        start_file_sink(delivery.alert_messages(table), paths["alert_topic"], f"{root}/_checkpoints/alert_topic",
-                        fmt="json"),
-        start_file_sink(delivery.alert_archive(table), paths["alert_archive"], f"{root}/_checkpoints/alert_archive"),
-    ]
-    for q in queries:
-        run_to_end(q)
-    return paths
-
-
-ALERT_TOPIC_SCHEMA = "key string, value string"
-
-
-def read_alert_topic(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(ALERT_TOPIC_SCHEMA).json(path)
-
-
 # ---------------------------------------------------------------- jobs
 
 def _root(spark: SparkSession, name: str, root: str | None) -> str:
@@ -100,13 +47,3 @@ def bronze_orders_job(spark: SparkSession, base: str, root: str | None = None) -
 
 def bronze_status_job(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     return ingest_bronze_status(spark, base, _root(spark, "bronze", root))
-
-
-def delivery_alerts_job(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
-    paths = run_alert_pipeline(spark, base, _root(spark, "alerts", root))
-    return read_alert_topic(spark, paths["alert_topic"])
-
-
-def delayed_alert_archive_job(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
-    paths = run_alert_pipeline(spark, base, _root(spark, "alerts", root))
-    return spark.read.parquet(paths["alert_archive"])
