@@ -35,6 +35,7 @@ WORDS_AT_ONCE = 1000
 TEXTS_AT_ONCE = 2048
 WORD_END = "</w>"
 MARKS = ".,!?;:%*#&$|"
+SPLIT_LETTER = "\u0130"  # The only letter that lower-casing turns into a letter and a mark.
 
 
 def read_vocabulary(path: str | None = None) -> str:
@@ -77,10 +78,13 @@ class Encoder:
         """Ids of distinct words.
 
         Marks after a run of letters are always apart from it.  So both are
-        looked up on their own, which leaves far fewer pieces to encode.
+        looked up on their own, which leaves far fewer pieces to encode.  A
+        letter that composing or lower-casing turns into a letter and a mark
+        would draw the marks behind it to itself, so words with one stay whole.
         """
         runs = pc.utf8_rtrim(words, MARKS)
-        lettered = pc.utf8_is_alpha(runs)
+        lettered = pc.and_(pc.utf8_is_alpha(runs), pc.utf8_is_alpha(pc.utf8_normalize(runs, "NFC")))
+        lettered = pc.and_not(lettered, pc.match_substring(runs, SPLIT_LETTER))
         words = pc.if_else(lettered, pc.ascii_lower(words), words)
         cuts = np.zeros(2 * len(words) + 1, np.int32)
         np.cumsum(pc.binary_length(words), out=cuts[2::2])
@@ -101,7 +105,7 @@ class Encoder:
 
     def _learn(self, pieces: list[str]) -> None:
         """Encode new pieces, runs of letters many at once."""
-        letters = [piece for piece in pieces if piece.isalpha() and len(piece) <= self.leaf_chars]
+        letters = [piece for piece in pieces if piece.isalpha() and SPLIT_LETTER not in piece and len(piece) <= self.leaf_chars]
         for start in range(0, len(letters), WORDS_AT_ONCE):
             self._learn_letters(letters[start:start + WORDS_AT_ONCE])
         others = [piece for piece in pieces if piece not in self.pieces]

@@ -1,6 +1,8 @@
 """Token ids against the tokenizers library itself, on made-up texts."""
 
 import random
+import sys
+import unicodedata
 
 import numpy as np
 import pytest
@@ -47,6 +49,16 @@ def test_white_space_of_all_kinds(vocabulary):
         assert np.frombuffer(ids, "<u4").tolist() == plain(coder, text or "")
 
 
+def test_letters_that_turn_into_letters_and_marks(vocabulary):
+    coder, rng = Encoder(vocabulary), random.Random(3)
+    letters = [char for char in map(chr, range(sys.maxunicode + 1)) if char.isalpha()
+               and not unicodedata.normalize("NFC", unicodedata.normalize("NFC", char).lower()).isalpha()]
+    texts = [f"{char}, K{char}.x {char}{char}! KA{char}?" for char in letters] + ["K\u0130\u015e\u0130, \u0130.", "\u0130" * 1100 + "!"]
+    texts += ["".join(rng.choice("\u0130i\u0307\u0301aS.,! ") for _ in range(40)) for _ in range(300)]
+    for text, ids in zip(texts, coder.encode(texts), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == plain(coder, text), text.encode("unicode_escape")
+
+
 def test_documents_with_nulls_repeats_and_extra_columns(spark, vocabulary):
     rows = [Row(doc_id=1, text="Hello there", token_ids="clash"), Row(doc_id=1, text="Hello there", token_ids=None),
             Row(doc_id=None, text=None, token_ids="x"), Row(doc_id=3, text="", token_ids="x")]
