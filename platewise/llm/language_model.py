@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from platewise.llm.quality import is_held_out
 from platewise.llm.succinct import EliasFano, expand, open_arrays, pack_arrays, squeeze
-from platewise.llm.support import slices, stored, table
+from platewise.llm.support import shuffles_dropped, slices, stored, table
 
 END = b"\n"
 DISCOUNT = 0.75
@@ -102,8 +102,12 @@ def _joined(column: pa.ChunkedArray, kind: str) -> np.ndarray:
     return np.concatenate([expand(data, kind) for data in column.to_pylist()])
 
 
-def _in_shard(hashes: np.ndarray, shard: int, shards: int) -> np.ndarray:
-    return np.flatnonzero(hashes % np.uint64(shards) == shard)
+def _by_home(hashes: np.ndarray, shards: int) -> dict[int, np.ndarray]:
+    """Places of the hashes in each shard that has some, in their order."""
+    homes = (hashes % np.uint64(shards)).astype(np.int64)
+    order = np.argsort(homes, kind="stable")
+    parts = np.split(order, np.flatnonzero(np.diff(homes[order])) + 1)
+    return {int(homes[part[0]]): part for part in parts if len(part)}
 
 
 def count_words(docs: DataFrame, shards: int) -> DataFrame:
@@ -152,8 +156,7 @@ def count_followers(counted: DataFrame, shards: int) -> DataFrame:
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in slices(batches, 1):
             shard, followers = columns[0][0], expand(columns[1][0], "<u8")
-            rows = [(home, shard, squeeze(followers[part])) for home in range(shards)
-                    if len(part := _in_shard(followers, home, shards))]
+            rows = [(home, shard, squeeze(followers[part])) for home, part in _by_home(followers, shards).items()]
             yield pa.RecordBatch.from_arrays([pa.array(values) for values in zip(*rows, strict=True)],
                                              ["home", "shard", "followers"])
 
@@ -260,8 +263,9 @@ def send_words(docs: DataFrame, copies: np.ndarray) -> DataFrame:
     names = [field.split()[0] for field in EVENTS.split(", ")]
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first = TaskContext.get().partitionId() << 24
-        for number, chunk in enumerate(chunks(batches), first):
+        task = TaskContext.get().partitionId()
+        for turn, chunk in enumerate(chunks(batches), task):
+            number = (task << 24) + turn - task
             hashes, before, words, docs = chunk.events()
             keys, counts = np.unique((before * len(hashes) + words << 16) + docs, return_counts=True)
             docs, keys = (keys & 65535).astype("<u2"), keys >> 16
@@ -273,7 +277,7 @@ def send_words(docs: DataFrame, copies: np.ndarray) -> DataFrame:
                 followers, seconds = np.unique(words[part], return_inverse=True)
                 times = repeats[part]
                 events = np.repeat(starts[part] - np.cumsum(times) + times, times) + np.arange(times.sum())
-                rows.append((shard, number % int(copies[shard]), number, squeeze(own), squeeze(sizes.astype("<u4")),
+                rows.append((shard, turn % int(copies[shard]), number, squeeze(own), squeeze(sizes.astype("<u4")),
                              squeeze(hashes[followers]), squeeze(seconds.astype("<u4")), squeeze(times.astype("<u4")),
                              squeeze(docs[events]), squeeze(counts[events].astype("<u4")),
                              [doc[0] for doc in chunk.docs] if shard == home else None))
@@ -294,16 +298,17 @@ def score_documents(docs: DataFrame, learned: DataFrame) -> tuple[DataFrame, Tot
     """
     size = docs.select(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     shards = max(MIN_SHARDS, -(-size // SHARD_BYTES))
-    counted = stored(count_words(learned, shards), "word-counts")
+    with shuffles_dropped(docs.sparkSession):
+        counted = stored(count_words(learned, shards), "word-counts")
     totals = Totals.of(counted)
 
     def build(own: pa.Table, answers: pa.Table) -> pa.Table:
         shard, tokens = own["shard"][0].as_py(), own["tokens"][0].as_py()
         hashes, sizes, followers, places, counts = (expand(own[name][0].as_py(), kind) for name, kind in (
             ("hashes", "<u8"), ("sizes", "<u4"), ("followers", "<u8"), ("places", "<u4"), ("counts", "<u8")))
-        found = np.zeros(len(followers))
+        found, places_of = np.zeros(len(followers)), _by_home(followers, shards)
         for home, data in zip(answers["home"].to_pylist(), answers["totals"].to_pylist(), strict=True):
-            found[_in_shard(followers, home, shards)] = expand(data, "<u8")
+            found[places_of[home]] = expand(data, "<u8")
         packed = Trie.pack(hashes, sizes, followers, places, counts, totals.alone(found))
         return pa.table([[shard], [packed], [tokens]], ["shard", "trie", "tokens"])
 
@@ -340,7 +345,7 @@ def score_documents(docs: DataFrame, learned: DataFrame) -> tuple[DataFrame, Tot
                 docs, of = np.unique(places, return_inverse=True)
                 sums = [np.bincount(of, counts * values) for values in (1, seen[words] > 0, alone, pairs)]
                 rows.append((chunk, squeeze(docs), *(squeeze(part.astype(kind)) for part, kind in
-                                                     zip(sums, ("<u4", "<u4", "<f8", "<f4"), strict=True)), doc_ids))
+                                                     zip(sums, ("<u4", "<u4", "<f8", "<f8"), strict=True)), doc_ids))
         kinds = [pa.int64(), *[pa.binary()] * 5, pa.list_(pa.int64())]
         return pa.table([pa.array([row[k] for row in rows], kind) for k, kind in enumerate(kinds)],
                         [field.split()[0] for field in SUMS.split(", ")])
@@ -350,7 +355,7 @@ def score_documents(docs: DataFrame, learned: DataFrame) -> tuple[DataFrame, Tot
         places = _joined(rows["places"], "<u2")
         n_tokens, n_known, base_score, score = (
             np.bincount(places, _joined(rows[name], kind), len(doc_ids)) for name, kind in
-            (("n_tokens", "<u4"), ("n_known", "<u4"), ("base_score", "<f8"), ("score", "<f4")))
+            (("n_tokens", "<u4"), ("n_known", "<u4"), ("base_score", "<f8"), ("score", "<f8")))
         return pa.table([pa.array(doc_ids, pa.int64()), n_tokens.astype(np.int64), n_known.astype(np.int64), base_score, score],
                         [field.split()[0] for field in SCORES.split(", ")])
 
