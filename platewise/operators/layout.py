@@ -30,7 +30,11 @@ def file_stats(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def table_footprint(spark: SparkSession, path: str, fmt: str = "parquet") -> tuple[int, int]:
     """(number of data files, total bytes) of a table, from one aggregate over its file metadata."""
-    df = spark.read.format(fmt).load(path)
+    return footprint(spark.read.format(fmt).load(path))
+
+
+def footprint(df: DataFrame) -> tuple[int, int]:
+    """(number of data files, total bytes) behind a frame read from files."""
     files = df.select("_metadata.file_path", "_metadata.file_size").distinct()
     row = files.agg(F.count(F.lit(1)).alias("n"), F.sum("file_size").alias("b")).first()
     return int(row["n"]), int(row["b"] or 0)
@@ -53,16 +57,9 @@ def compact(spark: SparkSession, source: str, target: str, target_file_bytes: in
             "bytes_after": after_bytes}
 
 
-def _prefix_number(c: Column, width: int = 7) -> Column:
-    """An order-preserving integer from the first ``width`` bytes of a text (null as 0)."""
-    hexed = F.rpad(F.hex(F.encode(F.substring(F.coalesce(c, F.lit("")), 1, width), "UTF-8")), 2 * width, "0")
-    return F.conv(hexed, 16, 10).cast("bigint")
-
-
-def _bucket(value: Column, bounds: list[int]) -> Column:
-    """Index of the first boundary above ``value`` (0..len(bounds))."""
-    arr = F.array(*[F.lit(b).cast("bigint") for b in bounds])
-    return F.size(F.filter(arr, lambda b: b <= value)).cast("int")
+def _range_number(value: Column, bounds: list) -> Column:
+    """How many of the bounds do not exceed the value; null lies below all of them."""
+    return F.coalesce(F.size(F.filter(F.array(*map(F.lit, bounds)), lambda bound: bound <= value)), F.lit(0))
 
 
 def _interleave(a: Column, b: Column, bits: int) -> Column:
@@ -73,21 +70,25 @@ def _interleave(a: Column, b: Column, bits: int) -> Column:
     return z
 
 
-def z_order_key(df: DataFrame, cols: Sequence[str], bits: int = 8, rel_error: float = 0.001) -> Column:
-    """A Morton (Z-order) value over two columns.
+def z_order_key(df: DataFrame, cols: Sequence[str], bits: int = 8, sample_rows: int = 20_000) -> Column:
+    """A Morton (Z-order) value over two columns of any type that can be sorted.
 
-    Each column is cut into ``2**bits`` ranges at approximate quantiles of an
-    order-preserving numeric prefix (``approxQuantile`` returns just the
-    ``2**bits - 1`` boundaries), and the two range numbers are bit-interleaved.
-    Rows close in both columns get close values.
+    Each column is cut into up to ``2**bits`` ranges that hold about equally
+    many rows; the two range numbers are bit-interleaved, so rows close in both
+    columns get close values.  The bounds are whole values from about
+    ``sample_rows`` rows, as for Spark's own range partitioning.  They decide
+    only where rows are stored.
     """
     if len(cols) != 2:
         raise ValueError("z_order_key takes two columns")
-    probes = [i / (1 << bits) for i in range(1, 1 << bits)]
-    nums = df.select(*[_prefix_number(F.col(c)).alias(f"__p{i}") for i, c in enumerate(cols)])
-    bounds = nums.approxQuantile([f"__p{i}" for i in range(len(cols))], probes, rel_error)
-    ranges = [_bucket(_prefix_number(F.col(c)), sorted(set(int(x) for x in b))) for c, b in zip(cols, bounds)]
-    return _interleave(ranges[0], ranges[1], bits + 1)
+    share = min(1.0, sample_rows / max(1, df.count()))
+    sample = df.select(*cols).sample(share, seed=0).collect()
+    numbers = []
+    for place, name in enumerate(cols):
+        values = sorted(row[place] for row in sample if row[place] is not None)
+        bounds = sorted({values[k * len(values) >> bits] for k in range(1, 1 << bits)}) if values else []
+        numbers.append(_range_number(F.col(name), bounds) if bounds else F.lit(0))
+    return _interleave(*numbers, bits)
 
 
 def write_clustered(df: DataFrame, path: str, cols: Sequence[str], num_files: int,

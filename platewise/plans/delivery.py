@@ -32,14 +32,6 @@ from platewise.sources.feeds import read_feed
 # ---------------------------------------------------------------- bronze
 
 
-def with_lineage(df: DataFrame) -> DataFrame:
-    """Add the source file of each row and the load time."""
-    return df.withColumns({
-        "source_file": F.col("_metadata.file_path"),
-        "ingestion_timestamp": F.current_timestamp(),
-    })
-
-
 def bronze_orders(raw: DataFrame, lineage: bool = True) -> DataFrame:
     """Typed order rows, one per input row (resends stay), optionally with lineage."""
     return typed_orders_with_file(raw) if lineage else typed_orders(raw)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from platewise.functions.timestamps import parse_utc_timestamp, utc_wall
 from platewise.operators import change_log
 from platewise.operators.dedup import latest_per_key
-from platewise.operators.layout import compact, file_stats, table_footprint, write_clustered
+from platewise.operators.layout import compact, file_stats, footprint, table_footprint, write_clustered
 from platewise.operators.merge import merge_upsert
 from platewise.operators.quality import count_violations, rule_failures, schema_issue_frame, schema_issues
 from platewise.plans.delivery import typed_orders_with_file
@@ -198,11 +198,19 @@ def compaction_report(spark: SparkSession, source: str, target: str) -> DataFram
 CLUSTER_KEYS = ["restaurant_key", "driver_key"]
 
 
-def clustered_layout(spark: SparkSession, orders: DataFrame, target: str, num_files: int | None = None) -> DataFrame:
-    """Rewrite orders Z-ordered on restaurant and driver keys; returns the rewritten rows."""
-    n = num_files or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    write_clustered(orders, target, CLUSTER_KEYS, n)
-    return spark.read.parquet(target)
+LEAST_FILES = 8
+
+
+def clustered_layout(spark: SparkSession, orders: DataFrame, target: str, target_file_bytes: int = 128 << 20) -> DataFrame:
+    """Rewrite orders from files, Z-ordered on restaurant and driver keys, to ``target``/rows; returns the rewritten rows.
+
+    The number of files follows the size of the table.  ``target``/file_ranges
+    records the range of both keys in every file.
+    """
+    files = max(LEAST_FILES, -(-footprint(orders)[1] // target_file_bytes))
+    write_clustered(orders, f"{target}/rows", CLUSTER_KEYS, files)
+    write(clustered_file_ranges(spark, f"{target}/rows"), f"{target}/file_ranges", mode="overwrite")
+    return spark.read.parquet(f"{target}/rows")
 
 
 def clustered_layout_job(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:

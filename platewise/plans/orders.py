@@ -49,9 +49,12 @@ ETL_COLUMNS = ["order_id", "customer_key", "restaurant_key", "driver_key", "orde
 
 
 def orders_etl(valid: DataFrame, routes: DataFrame) -> DataFrame:
-    """Valid orders with their route distance, value category, fee and ETA."""
-    dist = routes.select(F.col("order_id").alias("__rid"), "distance_km")
-    joined = valid.join(dist, valid.order_id == dist.__rid, "left").drop("__rid")
+    """Valid orders with their route distance, value category, fee and ETA.
+
+    Of several routes of an order, the one with the greatest ``route_id`` counts.
+    """
+    dist = latest_per_key(routes.select("order_id", "route_id", "distance_km"), ["order_id"], ["route_id"])
+    joined = valid.join(dist.drop("route_id"), "order_id", "left")
     out = (joined.withColumnRenamed("user_key", "customer_key")
            .withColumn("order_day", utc_date("order_date"))
            .transform(enrich_orders).transform(add_eta))

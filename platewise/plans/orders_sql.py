@@ -24,7 +24,9 @@ SELECT v.order_id, v.user_key AS customer_key, v.restaurant_key, v.driver_key, v
          AS value_category,
        CAST(round(v.total_amount * 0.10, 2) AS DECIMAL(10,2)) AS delivery_fee,
        2 * r.distance_km + 15 AS estimated_delivery_minutes
-FROM ({VALID_LATEST_SQL}) v LEFT JOIN route_src r ON r.order_id = v.order_id"""
+FROM ({VALID_LATEST_SQL}) v LEFT JOIN (
+  SELECT * FROM route_src QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY route_id DESC NULLS LAST) = 1) r
+  ON r.order_id = v.order_id"""
 
 CUSTOMER_SEGMENTATION_SQL = r"""
 SELECT receipt_id, order_id, total_amount, item_count,

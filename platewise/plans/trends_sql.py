@@ -42,7 +42,7 @@ SELECT restaurant_key, order_hour, status, count(*) AS orders,
 FROM o JOIN w USING (order_id) GROUP BY restaurant_key, order_hour, status"""
 
 ORDER_RECEIPT_RECONCILIATION_SQL = rf"""
-WITH r AS (SELECT order_id, count(*) AS receipts, sum(CAST(total_amount AS DECIMAL(18,2))) AS receipt_amount
+WITH r AS (SELECT order_id, count(*) AS receipts, sum(TRY_CAST(total_amount AS DECIMAL(20,2))) AS receipt_amount
            FROM receipt_src GROUP BY order_id)
 SELECT coalesce(v.order_id, r.order_id) AS order_id, total_amount AS order_amount, coalesce(receipts, 0) AS receipts,
        receipt_amount, receipt_amount - total_amount AS difference,
