@@ -21,7 +21,7 @@ MAX_REPEATED = 0.5
 MAX_LOST = 0.5
 MAX_NOISY_WORDS = 0.3
 MIN_FRAGMENT_WORDS = 4
-MAX_PHRASE_LINE_WORDS = 40
+WORDS_PER_PHRASE = 40
 
 WHITE_SPACE = " \t\n\v\f\r"
 SYMBOLS = "#*$%&|<>"
@@ -61,7 +61,8 @@ def line_fails(line: str) -> bool:
         return True
     if 5 * sum(map(SEPARATORS.__contains__, words)) >= len(words):
         return True
-    return len(words) <= MAX_PHRASE_LINE_WORDS and bool(BOILERPLATE.search(line))
+    phrases = len(BOILERPLATE.findall(line))
+    return phrases > 0 and phrases * WORDS_PER_PHRASE >= len(words)
 
 
 def measure(text: str | None) -> tuple:

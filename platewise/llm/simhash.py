@@ -148,19 +148,23 @@ def keep_one_per_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_
     A null doc_id loses to any other.  Rows whose doc_id is null or repeated are
     told apart by their fingerprints, so different texts with one doc_id stay.
     """
+    columns = docs.columns
     groups = stored(near_duplicate_groups(docs, shingle_words, max_bits), "near-duplicate-groups")
+    # Columns travel under names of their own, so they cannot clash with those added here.
+    own = [f"in_{place}" for place in range(len(columns))]
+    docs = docs.select("doc_id", "text", *(docs[name].alias(mine) for name, mine in zip(columns, own, strict=True)))
     stays = F.col("doc_id").eqNullSafe(F.col("component_id")) & (F.col("print") == F.col("first_print"))
     dropped = groups.where(F.col("doc_id").isNotNull() & ~stays).select("doc_id").distinct()
     repeated = stored(groups.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select("doc_id"),
                       "repeated-documents")
     named = docs.where("doc_id IS NOT NULL")
-    single = named.join(dropped, "doc_id", "left_anti").join(repeated, "doc_id", "left_anti").select(docs.columns)
+    single = named.join(dropped, "doc_id", "left_anti").join(repeated, "doc_id", "left_anti").select(own)
     unclear = with_columns(named.join(repeated, "doc_id", "left_semi").select(docs.columns).union(docs.where("doc_id IS NULL")),
                            ["text"], "row_print long", lambda: lambda texts: [[fingerprint(text, shingle_words) for text in texts]])
     first = groups.where(stays).select(F.col("doc_id").alias("first_id"), "first_print")
     found = unclear.join(first, (F.col("row_print") == F.col("first_print")) & F.col("doc_id").eqNullSafe(F.col("first_id")),
                          "left_semi")
-    return single.union(found.dropDuplicates(["doc_id", "row_print"]).select(docs.columns))
+    return single.union(found.dropDuplicates(["doc_id", "row_print"]).select(own)).toDF(*columns)
 
 
 def near_duplicates_job(spark: SparkSession, base: str) -> DataFrame:

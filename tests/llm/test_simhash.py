@@ -91,6 +91,9 @@ def test_one_row_of_each_group_stays_with_repeated_and_null_ids(spark):
     rows = [(1, "a b c d e"), (2, "A b c d e"), (2, "a text of its own under the same number"), (3, "first of two texts here"),
             (3, "and the second one is different"), (None, "nobody numbered this text"), (None, "Nobody numbered  this text"),
             (None, "a b c  d e")]
-    kept = keep_one_per_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr(
+        "7 AS first_print", "doc_id", "'x' AS row_print", "text", "'y' AS first_id")
+    kept = keep_one_per_group(docs).collect()
+    assert {(r.first_print, r.row_print, r.first_id) for r in kept} == {(7, "x", "y")}
     assert sorted((r.doc_id or 0, r.text.lower().split()[0]) for r in kept) == [
         (0, "nobody"), (1, "a"), (2, "a"), (3, "and"), (3, "first")]

@@ -26,7 +26,9 @@ def test_repeated_words_equal_brute_force():
 
 @pytest.mark.parametrize("line,fails", [
     ("", False), ("The river rose again in the night.", False), ("Home", True), ("Home | News | About us | Contact", True),
-    ("Subscribe to our newsletter for more of this.", True), ("what### is$$$ this&&& text***", True)])
+    ("Subscribe to our newsletter for more of this.", True), ("what### is$$$ this&&& text***", True),
+    ("We use cookies and you can read more in our privacy policy. " + "and so on " * 20 + ".", True),
+    ("She did log in to the archive. " + "and so on " * 20 + ".", False)])
 def test_single_lines(line, fails):
     assert line_fails(line) == fails
 
