@@ -24,12 +24,13 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platewise.llm.quality import is_held_out
-from platewise.llm.succinct import EliasFano, expand, open_arrays, pack_arrays, squeeze
+from platewise.llm.succinct import EliasFano, expand, expand_sorted, open_arrays, pack_arrays, squeeze, squeeze_sorted
 from platewise.llm.support import shuffles_dropped, slices, stored, table
 
 END = b"\n"
@@ -41,6 +42,7 @@ SHARD_BYTES = 32 << 20
 CHUNK_WORDS = 1_000_000
 CHUNK_DOCS = 1 << 16
 SHARD_WORDS = 3_000_000
+FOLLOWER_SHIFT = np.uint64(16)  # The other 48 bits of a hash tell the followers in one shard apart.
 
 
 class Places(dict):
@@ -208,7 +210,7 @@ class Trie:
         words = np.repeat(np.arange(len(hashes)), sizes)
         gain = 1 + (counts - DISCOUNT) / (DISCOUNT * sizes[words] * alone[places])
         codes = np.minimum(np.round(np.log10(gain) * QUANTA), 65535).astype("<u2")
-        lists = [hashes, summed[pointers], pointers, followers, words * len(followers) + places]
+        lists = [hashes, summed[pointers], pointers, followers >> FOLLOWER_SHIFT, words * len(followers) + places]
         return pack_arrays([part for values in lists for part in EliasFano.pack(values)] + [codes.view(np.uint8)])
 
     @staticmethod
@@ -232,7 +234,7 @@ class Trie:
         return places, counts, spare
 
     def log_gains(self, words: np.ndarray, followers: np.ndarray, places: np.ndarray) -> np.ndarray:
-        """Log of the gain of pairs, zero for unseen ones: places of first words, and hashes of second ones with places there."""
+        """Log of the gain of pairs, zero for unseen ones: places of first words, and short hashes of second ones with places there."""
         gains = np.zeros(len(words))
         second = self._find(self.followers, followers)[places]
         known = np.flatnonzero((words >= 0) & (second >= 0))
@@ -246,7 +248,7 @@ class Trie:
         return gains
 
 
-EVENTS = ("shard long, copy long, chunk long, hashes binary, sizes binary, followers binary, seconds binary, "
+EVENTS = ("shard long, copy long, chunk long, hashes binary, followers binary, pairs binary, "
           "repeats binary, places binary, counts binary, doc_ids array<long>")
 SUMS = ("chunk long, places binary, n_tokens binary, n_known binary, base_score binary, score binary, "
         "doc_ids array<long>")
@@ -256,9 +258,10 @@ SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score dou
 def send_words(docs: DataFrame, copies: np.ndarray) -> DataFrame:
     """Word pairs of whole chunks of documents, packed per shard; frequent shards take turns between their copies.
 
-    ``sizes`` has the number of different followers of each word, ``seconds``
-    their places in ``followers``, ``repeats`` in how many documents each pair
-    stands, ``places`` which ones and ``counts`` how often.
+    ``followers`` has short hashes.  A pair is the place of its first word in
+    ``hashes`` times the number of followers, plus the place of its second one
+    there.  ``repeats`` has in how many documents each pair stands, ``places``
+    which ones and ``counts`` how often.
     """
     names = [field.split()[0] for field in EVENTS.split(", ")]
 
@@ -277,11 +280,12 @@ def send_words(docs: DataFrame, copies: np.ndarray) -> DataFrame:
                 followers, seconds = np.unique(words[part], return_inverse=True)
                 times = repeats[part]
                 events = np.repeat(starts[part] - np.cumsum(times) + times, times) + np.arange(times.sum())
-                rows.append((shard, turn % int(copies[shard]), number, squeeze(own), squeeze(sizes.astype("<u4")),
-                             squeeze(hashes[followers]), squeeze(seconds.astype("<u4")), squeeze(times.astype("<u4")),
+                pairs = np.repeat(np.arange(len(own)), sizes) * len(followers) + seconds
+                rows.append((shard, turn % int(copies[shard]), number, squeeze_sorted(own), squeeze_sorted(
+                    hashes[followers] >> FOLLOWER_SHIFT), squeeze_sorted(pairs), squeeze(times.astype("<u4")),
                              squeeze(docs[events]), squeeze(counts[events].astype("<u4")),
                              [doc[0] for doc in chunk.docs] if shard == home else None))
-            kinds = [pa.int64(), pa.int64(), pa.int64(), *[pa.binary()] * 7, pa.list_(pa.int64())]
+            kinds = [pa.int64(), pa.int64(), pa.int64(), *[pa.binary()] * 6, pa.list_(pa.int64())]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(values, kind) for values, kind in zip(zip(*rows, strict=True), kinds, strict=True)], names)
 
@@ -309,7 +313,7 @@ def score_documents(docs: DataFrame, learned: DataFrame) -> tuple[DataFrame, Tot
         found, places_of = np.zeros(len(followers)), _by_home(followers, shards)
         for home, data in zip(answers["home"].to_pylist(), answers["totals"].to_pylist(), strict=True):
             found[places_of[home]] = expand(data, "<u8")
-        packed = Trie.pack(hashes, sizes, followers, places, counts, totals.alone(found))
+        packed = zstandard.compress(Trie.pack(hashes, sizes, followers, places, counts, totals.alone(found)), 1)
         return pa.table([[shard], [packed], [tokens]], ["shard", "trie", "tokens"])
 
     model = (counted.select("shard", "hashes", "sizes", "followers", "places", "counts", "tokens").groupBy("shard")
@@ -324,15 +328,15 @@ def score_documents(docs: DataFrame, learned: DataFrame) -> tuple[DataFrame, Tot
     def score(tries: pa.Table, events: pa.Table) -> pa.Table:
         with tempfile.TemporaryFile() as file:
             if tries.num_rows:
-                file.write(tries["trie"][0].as_buffer())
+                file.write(zstandard.decompress(tries["trie"][0].as_buffer()))
                 file.flush()
                 trie = Trie(np.memmap(file, np.uint8, "r"))
             rows = []
             for row in events.to_batches(max_chunksize=1):
                 _, _, chunk, *packed, doc_ids = (column[0].as_py() for column in row.columns)
-                hashes, sizes, followers, seconds, repeats, places, counts = map(
-                    expand, packed, ("<u8", "<u4", "<u8", "<u4", "<u4", "<u2", "<u4"))
-                words = np.repeat(np.arange(len(hashes)), sizes)
+                hashes, followers, pairs = map(expand_sorted, packed[:3])
+                repeats, places, counts = map(expand, packed[3:], ("<u4", "<u2", "<u4"))
+                words, seconds = np.divmod(pairs.astype(np.int64), len(followers))
                 if tries.num_rows:
                     own, seen, spare = trie.look_up(hashes)
                     gains = trie.log_gains(own[words], followers, seconds)
@@ -341,9 +345,9 @@ def score_documents(docs: DataFrame, learned: DataFrame) -> tuple[DataFrame, Tot
                 # A text's words and its end are also what comes before them, so their own frequencies are summed here.
                 words, gains = np.repeat(words, repeats), np.repeat(gains, repeats)
                 alone = np.log10(totals.alone(seen))[words]
-                pairs = alone + spare[words] + gains
+                linked = alone + spare[words] + gains
                 docs, of = np.unique(places, return_inverse=True)
-                sums = [np.bincount(of, counts * values) for values in (1, seen[words] > 0, alone, pairs)]
+                sums = [np.bincount(of, counts * values) for values in (1, seen[words] > 0, alone, linked)]
                 rows.append((chunk, squeeze(docs), *(squeeze(part.astype(kind)) for part, kind in
                                                      zip(sums, ("<u4", "<u4", "<f8", "<f8"), strict=True)), doc_ids))
         kinds = [pa.int64(), *[pa.binary()] * 5, pa.list_(pa.int64())]

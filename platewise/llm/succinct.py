@@ -83,3 +83,13 @@ def expand(data: bytes, kind: str) -> np.ndarray:
     width = np.dtype(kind).itemsize
     planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(width, -1)
     return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+
+def squeeze_sorted(values: np.ndarray) -> bytes:
+    """Compress ascending numbers as their differences."""
+    return squeeze(np.diff(values.astype("<u8"), prepend=np.uint64(0)))
+
+
+def expand_sorted(data: bytes) -> np.ndarray:
+    """The numbers of a list from ``squeeze_sorted``."""
+    return np.cumsum(expand(data, "<u8"), dtype=np.uint64)
