@@ -14,7 +14,7 @@ from pyspark.sql.types import (BooleanType, DateType, DoubleType, IntegerType, L
 
 FEEDS = (
     "restaurant_src", "product_src", "stock_src", "driver_src", "order_feed", "order_status",
-    "rating_src", "shift_src", "route_src", "receipt_src", "app_user_changes",
+    "rating_src", "shift_src", "route_src", "receipt_src", "order_item_src", "app_user_changes",
     "profile_user_changes",
 )
 
