@@ -24,8 +24,8 @@ SHARD_ROWS = 8192
 BLOCK_ROWS = 512
 LEAF_ROWS = 256
 SCALE = 256
-TREE = "shard int, size int, ids binary, vectors binary, centres binary, radii binary, spans binary"
-FOUND = "query_id long, vec_id long, score long"
+TREE = "shard int, size int, rows binary, ids binary, vectors binary, centres binary, radii binary, spans binary"
+FOUND = "query_row long, query_id long, vec_id long, score long"
 
 
 def whole_components(embedding: Column) -> Column:
@@ -38,7 +38,7 @@ def whole_components(embedding: Column) -> Column:
 class BallTree:
     """Vectors in leaf order, and of each ball its centre, radius, span of rows and first child."""
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray):
+    def __init__(self, rows: np.ndarray, ids: np.ndarray, vectors: np.ndarray):
         order, self.spans, centres, radii = np.arange(len(ids)), [(0, len(ids), 0)], [], []
         node = 0
         while node < len(self.spans):
@@ -54,24 +54,25 @@ class BallTree:
                 self.spans[node] = (start, end, len(self.spans))
                 self.spans += [(start, start + middle, 0), (start + middle, end, 0)]
             node += 1
-        self.ids, self.vectors = ids[order], vectors[order]
+        self.rows, self.ids, self.vectors = rows[order], ids[order], vectors[order]
         self.centres, self.radii = np.array(centres), np.array(radii)
 
     def pack(self, shard: int) -> list[list]:
         """One row of TREE, column by column."""
-        return [[shard], [self.vectors.shape[1]], [self.ids.tobytes()], [self.vectors.tobytes()],
+        return [[shard], [self.vectors.shape[1]], [self.rows.tobytes()], [self.ids.tobytes()], [self.vectors.tobytes()],
                 [self.centres.tobytes()], [self.radii.tobytes()], [np.array(self.spans).tobytes()]]
 
     @classmethod
-    def unpack(cls, size: int, ids: bytes, vectors: bytes, centres: bytes, radii: bytes, spans: bytes) -> BallTree:
+    def unpack(cls, size: int, rows: bytes, ids: bytes, vectors: bytes, centres: bytes, radii: bytes,
+               spans: bytes) -> BallTree:
         tree = cls.__new__(cls)
-        tree.ids, tree.radii = np.frombuffer(ids, np.int64), np.frombuffer(radii)
+        tree.rows, tree.ids, tree.radii = np.frombuffer(rows, np.int64), np.frombuffer(ids, np.int64), np.frombuffer(radii)
         tree.vectors = np.frombuffer(vectors).reshape(len(tree.ids), size)
         tree.centres = np.frombuffer(centres).reshape(len(tree.radii), size)
         tree.spans = np.frombuffer(spans, np.int64).reshape(-1, 3).tolist()
         return tree
 
-    def search(self, own_id: int, query: np.ndarray, k: int, least: float) -> list[tuple[float, int]]:
+    def search(self, own_row: int, query: np.ndarray, k: int, least: float) -> list[tuple[float, int]]:
         """The k best (-score, id) that reach ``least``, without the query's own row."""
         bounds = self.centres @ query + np.linalg.norm(query) * self.radii
         bounds += 1e-9 * (1 + np.abs(bounds))
@@ -84,7 +85,7 @@ class BallTree:
                     heapq.heappush(balls, (-bounds[node], node))
                 continue
             scores = self.vectors[start:end] @ query
-            good = (scores >= least) & (self.ids[start:end] != own_id)
+            good = (scores >= least) & (self.rows[start:end] != own_row)
             best = heapq.nsmallest(k, best + list(zip((-scores[good]).tolist(), self.ids[start:end][good].tolist(),
                                                       strict=True)))
             if len(best) == k:
@@ -93,25 +94,25 @@ class BallTree:
 
 
 def _search_rows(k: int):
-    """Search (block, query ids, query vectors, least scores, tree) rows; rows of one block share what they find."""
+    """Search (block, query rows, ids, vectors and least scores, tree) rows; rows of one block share what they find."""
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[int, float] = {}
         current = None
         for columns in slices(batches, 1):
-            (block, ids, queries, least, _, *tree), found = [column[0] for column in columns], []
+            (block, rows, ids, queries, least, _, *tree), found = [column[0] for column in columns], []
             if block != current:
                 known.clear()
                 current = block
             tree = BallTree.unpack(*tree)
-            for own_id, query, floor in zip(ids, queries, least, strict=True):
-                floor = max(floor, known.get(own_id, -np.inf))
-                best = tree.search(own_id, np.array(query, float), k, floor)
+            for own_row, own_id, query, floor in zip(rows, ids, queries, least, strict=True):
+                floor = max(floor, known.get(own_row, -np.inf))
+                best = tree.search(own_row, np.array(query, float), k, floor)
                 if len(best) == k:
                     floor = max(floor, -best[-1][0])
-                known[own_id] = floor
-                found += [(own_id, other, int(-score)) for score, other in best]
-            yield pa.RecordBatch.from_arrays([pa.array([row[n] for row in found], pa.int64()) for n in range(3)],
-                                             ["query_id", "vec_id", "score"])
+                known[own_row] = floor
+                found += [(own_row, own_id, other, int(-score)) for score, other in best]
+            yield pa.RecordBatch.from_arrays([pa.array([row[n] for row in found], pa.int64()) for n in range(4)],
+                                             ["query_row", "query_id", "vec_id", "score"])
     return search
 
 
@@ -120,42 +121,44 @@ def best_matches(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
 
     ``vectors`` has ``vec_id`` and ``embedding``.  Ties go to the smaller
     vec_id.  Rows without a vec_id, or whose vector is null or has null or
-    non-finite components, take no part.  A vec_id counts once, with its
-    smallest vector; vectors meet only others of their length.  Scores are
-    exact up to 2^53.
+    non-finite components, take no part.  Rows with equal vec_id and whole
+    components count once; different vectors under one vec_id are rows of their
+    own, each searched for and found under that vec_id.  Vectors meet only
+    others of their length.  Scores are exact up to 2^53.
     """
     whole = vectors.select(F.col("vec_id").cast("long"), whole_components(F.col("embedding")).alias("vector"))
-    whole = stored(whole.where("vec_id IS NOT NULL AND vector IS NOT NULL").groupBy("vec_id").agg(
-        F.min("vector").alias("vector")).withColumn("size", F.size("vector")), "whole-vectors")
+    whole = stored(whole.where("vec_id IS NOT NULL AND vector IS NOT NULL").distinct().withColumns(
+        {"size": F.size("vector"), "row": F.monotonically_increasing_id()}), "whole-vectors")
     shards = max(1, -(-whole.count() // SHARD_ROWS))
 
     def build(group: pa.Table) -> pa.Table:
-        rows = np.array(group["vector"].to_pylist(), float).reshape(group.num_rows, -1)
-        tree = BallTree(group["vec_id"].to_numpy(), rows)
-        kinds = [pa.int32(), pa.int32(), *[pa.binary()] * 5]
+        vectors = np.array(group["vector"].to_pylist(), float).reshape(group.num_rows, -1)
+        tree = BallTree(group["row"].to_numpy(), group["vec_id"].to_numpy(), vectors)
+        kinds = [pa.int32(), pa.int32(), *[pa.binary()] * 6]
         return pa.table([pa.array(v, t) for v, t in zip(tree.pack(group["shard"][0].as_py()), kinds, strict=True)],
                         [field.split()[0] for field in TREE.split(", ")])
 
-    dealt = whole.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int"))
+    dealt = whole.withColumn("shard", F.pmod(F.xxhash64("row"), F.lit(shards)).cast("int"))
     trees = stored(dealt.groupBy("shard", "size").applyInArrow(build, TREE), "ball-trees")
 
     queries = whole.where(is_query)
     blocks = max(1, -(-queries.count() // BLOCK_ROWS))
-    queries = queries.withColumn("block", F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(blocks)).cast("int"))
+    queries = queries.withColumn("block", F.pmod(F.xxhash64("row", F.lit(1)), F.lit(blocks)).cast("int"))
 
     def searched(queries: DataFrame, first: int, last: int) -> DataFrame:
-        packed = (queries.groupBy("size", "block").agg(F.collect_list(F.struct("vec_id", "vector", "least")).alias("q"))
+        packed = (queries.groupBy("size", "block").agg(F.collect_list(F.struct("row", "vec_id", "vector", "least")).alias("q"))
                   .withColumn("shard", F.explode(F.sequence(F.lit(first), F.lit(last)))))
         rows = packed.join(trees, ["shard", "size"]).select(
-            "block", "q.vec_id", "q.vector", "q.least", "shard", "size", "ids", "vectors", "centres", "radii", "spans")
+            "block", "q.row", "q.vec_id", "q.vector", "q.least", "shard", "size", "rows", "ids", "vectors", "centres",
+            "radii", "spans")
         return rows.mapInArrow(_search_rows(k), FOUND)
 
     found = stored(searched(queries.withColumn("least", F.lit(float("-inf"))), 0, 0), "first-matches")
     if shards > 1:
-        reached = found.groupBy("query_id").agg(F.when(F.count("*") == k, F.min("score").cast("double")).alias("least"))
-        started = queries.join(reached, queries["vec_id"] == reached["query_id"], "left").drop("query_id")
+        reached = found.groupBy("query_row").agg(F.when(F.count("*") == k, F.min("score").cast("double")).alias("least"))
+        started = queries.join(reached, queries["row"] == reached["query_row"], "left").drop("query_row")
         found = found.union(searched(started.fillna(float("-inf"), ["least"]), 1, shards - 1))
-    ranked = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    ranked = F.row_number().over(Window.partitionBy("query_row").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", ranked).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 

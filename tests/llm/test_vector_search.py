@@ -14,18 +14,19 @@ def test_matches_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "LEAF_ROWS", 7)
     rng = random.Random(2)
     rows = [(n, [rng.choice([-0.5, 0.0, 0.25, 0.7]) for _ in range(4)]) for n in range(300)]
-    rows += [(1000, [1.0, 2.0]), (1001, [0.5, -1.0]), (1010, [0.5, 0.5]), rows[10], (None, [0.1] * 4), (2000, None),
+    rows += [(1000, [1.0, 2.0]), (1001, [0.5, -1.0]), (1010, [0.5, 0.5]), rows[10], (20, [0.7] * 4), (21, [0.7] * 4), (None, [0.1] * 4), (2000, None),
              (2010, [0.1, None, 0.2, 0.3]), (2020, [0.1, float("nan"), 0.2, 0.3]), (2030, [float("inf")] * 4)]
     frame = spark.createDataFrame([(*row, "x") for row in rows], "vec_id long, embedding array<double>, rank string")
     found = vector_search.best_matches(frame, F.col("vec_id") % 10 == 0).collect()
 
-    usable = {n: [math.floor(256 * x) for x in v] for n, v in rows
+    usable = {(n, *(math.floor(256 * x) for x in v)) for n, v in rows
               if n is not None and v and all(x is not None and math.isfinite(x) for x in v)}
     expected = []
-    for query, vector in usable.items():
+    for own in usable:
+        query, *vector = own
         if query % 10 == 0:
-            scores = sorted((-sum(a * b for a, b in zip(vector, other, strict=True)), n) for n, other in usable.items()
-                            if n != query and len(other) == len(vector))
+            scores = sorted((-sum(a * b for a, b in zip(vector, other[1:], strict=True)), other[0]) for other in usable
+                            if other != own and len(other) == len(own))
             expected += [(query, rank, n, -score) for rank, (score, n) in enumerate(scores[:5], 1)]
     assert sorted(map(tuple, found)) == sorted(expected)
     assert vector_search.best_matches(frame.limit(0), F.col("vec_id") % 10 == 0).count() == 0
