@@ -7,20 +7,22 @@ change rows.
 
 ``current_state`` is one aggregate per key (the row with the greatest
 sequence), so a key with many changes combines map-side.  ``version_history``
-needs each row's neighbours; it uses the range-partitioned ``sequence_lag`` so
-that even a key holding a large share of all changes is spread over many
+needs each row's neighbours; it sorts the rows into ranges of key and sequence,
+so that even a key holding a large share of all changes is spread over many
 tasks rather than sorted in one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_, or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from platewise.operators.dedup import latest_per_key
-from platewise.operators.sequences import sequence_lag
+from platewise.operators.sequences import range_split
 
 
 def current_state(changes: DataFrame, keys: Sequence[str], sequence: str, is_delete: Column,
@@ -47,36 +49,43 @@ def version_history(changes: DataFrame, keys: Sequence[str], sequence: str, is_d
     version).  Versions that start with a delete are removed; they still close
     the version before them.
 
-    Three neighbour passes, each balanced by range partitioning:
-    previous row (for the start flag), next row (for the version end), and
-    the previous boundary row (for the start of a version seen at its last row).
+    The rows are range-partitioned by key and sequence once.  A row's
+    neighbours and the start of its version are found inside its range, or
+    across its ends from a table with one row per range, which is broadcast.
+    Rows with a null key are versions of their own.
     """
     keys, tracked = list(keys), list(tracked)
     payload = [c for c in columns if c not in keys]
-    rows = changes.select(*keys, sequence, *payload,
-                          F.coalesce(is_delete, F.lit(False)).alias("__del"))
-    rows = rows.withColumn("__state", F.struct(*[F.col(c) for c in tracked], F.col("__del")))
-    prev = sequence_lag(rows, keys, [sequence], "__state", "__prev_state")
-    change = None
-    for c in tracked:
-        d = _differs(F.col(f"__prev_state.{c}"), F.col(c))
-        change = d if change is None else change | d
-    starts = prev.withColumn(
-        "__start", F.col("__prev_state").isNull() | F.col("__del") | F.col("__prev_state.__del") | change) \
-        .drop("__prev_state", "__state")
-    # The next row of the key, found as the previous row in descending sequence order.
-    desc = starts.withColumns({"__neg": -F.col(sequence),
-                               "__here": F.struct(F.col("__start"), F.col(sequence))})
-    nxt = sequence_lag(desc, keys, ["__neg"], "__here", "__next").drop("__neg", "__here")
-    last = F.col("__next").isNull() | F.col("__next.__start")
-    bounds = nxt.withColumn("__last", last).where(F.col("__start") | F.col("__last"))
-    bounds = bounds.withColumn("__seq", F.col(sequence))
-    back = sequence_lag(bounds, keys, [sequence], "__seq", "__prev_bound")
-    versions = back.where(F.col("__last")).select(
-        *keys, *payload, "__del",
-        F.when(F.col("__start"), F.col(sequence)).otherwise(F.col("__prev_bound")).alias(start_col),
-        F.col(f"__next.{sequence}").alias(end_col))
-    return versions.where(~F.col("__del")).drop("__del")
+    place = [*keys, sequence]
+    rows = changes.select(*place, *payload, F.coalesce(is_delete, F.lit(False)).alias("__del"))
+    ranged = range_split(rows.withColumn("__state", F.struct(*tracked, "__del")), place)
+    own = Window.partitionBy("__range", *keys).orderBy(sequence)
+    ranges = Window.orderBy("__range")
+    has_key = reduce(and_, [F.col(k).isNotNull() for k in keys])
+
+    def same_key(other: str) -> Column:
+        return reduce(and_, [F.col(f"{other}.{k}") == F.col(k) for k in keys])
+
+    ends = ranged.groupBy("__range").agg(F.max(F.struct(*place, "__state")).alias("__tail"))
+    before = ends.select("__range", F.lag("__tail").over(ranges).alias("__before"))
+    linked = ranged.join(F.broadcast(before), "__range").withColumn("__prev", F.when(has_key, F.coalesce(
+        F.lag("__state").over(own), F.when(same_key("__before"), F.col("__before.__state")))))
+    changed = reduce(or_, [_differs(F.col(f"__prev.{c}"), F.col(c)) for c in tracked])
+    starts = linked.select("__range", *place, *payload, "__del", (
+        F.col("__prev").isNull() | F.col("__del") | F.col("__prev.__del") | changed).alias("__start"))
+
+    # A row without a start in its own range belongs to the last version that starts in an earlier one.
+    edges = starts.groupBy("__range").agg(F.min(F.struct(*place, "__start")).alias("__head"),
+                                          F.max(F.when(F.col("__start"), F.struct(*place))).alias("__began"))
+    around = edges.select("__range", F.lead("__head").over(ranges).alias("__after"), F.max("__began").over(
+        ranges.rowsBetween(Window.unboundedPreceding, -1)).alias("__earlier"))
+    here = F.struct(F.col(sequence).alias("at"), F.col("__start").alias("start"))
+    following = F.struct(F.col(f"__after.{sequence}").alias("at"), F.col("__after.__start").alias("start"))
+    placed = starts.join(F.broadcast(around), "__range", "left").withColumns({
+        "__own": F.max(F.when(F.col("__start"), F.col(sequence))).over(own.rowsBetween(Window.unboundedPreceding, 0)),
+        "__next": F.when(has_key, F.coalesce(F.lead(here).over(own), F.when(same_key("__after"), following)))})
+    return placed.where(~F.col("__del") & (F.col("__next").isNull() | F.col("__next.start"))).select(
+        *keys, *payload, F.coalesce("__own", f"__earlier.{sequence}").alias(start_col), F.col("__next.at").alias(end_col))
 
 
 def as_of(history: DataFrame, point, start_col: str = "__START_AT", end_col: str = "__END_AT") -> DataFrame:

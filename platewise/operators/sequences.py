@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from platewise.session import checkpoint_root
+from platewise.session import computed_once
 
 
 def range_split(df: DataFrame, sort_cols: Sequence, num_ranges: int | None = None,
@@ -32,8 +32,7 @@ def range_split(df: DataFrame, sort_cols: Sequence, num_ranges: int | None = Non
     survives lost executors).
     """
     n = num_ranges or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    checkpoint_root(df.sparkSession)
-    return df.repartitionByRange(n, *sort_cols).withColumn(name, F.spark_partition_id()).checkpoint()
+    return computed_once(df.repartitionByRange(n, *sort_cols).withColumn(name, F.spark_partition_id()))
 
 
 def sequence_lag(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str,

@@ -21,7 +21,7 @@ from platewise.plans.inputs import load_latest_restaurants, load_valid_orders
 from platewise.plans.restaurant_lake import RestaurantLake, restaurant_summary
 from platewise.sources.feeds import read_feed
 from platewise.sources.files import write
-from platewise.session import work_path
+from platewise.session import computed_once, work_path
 
 
 def _r2(c) -> Column:
@@ -133,14 +133,14 @@ def rating_event_analysis_job(spark: SparkSession, base: str) -> DataFrame:
 def revenue_weighted_ranking(latest: DataFrame, valid: DataFrame) -> DataFrame:
     j = with_order_totals(latest, valid)
     score = (F.col("revenue") / F.col("orders")).cast("double") * F.sqrt(F.col("num_reviews") / 1000.0)
-    out = j.select("restaurant_id", "cuisine_type", "city", "orders", "revenue", score.alias("score"))
+    out = computed_once(j.select("restaurant_id", "cuisine_type", "city", "orders", "revenue", score.alias("score")))
     for name, part in (("cuisine_rank", ["cuisine_type"]), ("city_rank", ["city"]), ("overall_rank", [])):
         out = value_rank(out, "score", part, kind="dense_rank", out=name)
     return out.withColumns({c: F.col(c).cast("int") for c in ("cuisine_rank", "city_rank", "overall_rank")})
 
 
 def normalized_performance(latest: DataFrame, valid: DataFrame) -> DataFrame:
-    j = with_order_totals(latest, valid)
+    j = computed_once(with_order_totals(latest, valid))
     top = j.agg(F.struct(F.max(F.col("revenue").cast("double")).alias("revenue"),
                          F.max("average_rating").alias("rating"), F.max("orders").alias("orders"))).scalar()
     score = (F.lit(0.4) * F.col("revenue").cast("double") / top["revenue"]
@@ -183,8 +183,8 @@ def city_scorecard(latest: DataFrame, valid: DataFrame) -> DataFrame:
     j = cities.join(drivers, cities.city.eqNullSafe(drivers.city), "left").drop(drivers.city) \
         .withColumn("drivers", F.coalesce("drivers", F.lit(0)))
     # Means are ranked after rounding away float noise, so equal means tie whatever the summation order.
-    out = j.select("city", "restaurants", "avg_rating", "revenue", "drivers",
-                   F.round("avg_rating", 9).alias("__rating"))
+    out = computed_once(j.select("city", "restaurants", "avg_rating", "revenue", "drivers",
+                                 F.round("avg_rating", 9).alias("__rating")))
     for i, m in enumerate(["restaurants", "__rating", "revenue", "drivers"]):
         out = value_rank(out, m, out=f"__r{i}")
     return out.select("city", "restaurants", "avg_rating", "revenue", "drivers",
@@ -194,8 +194,8 @@ def city_scorecard(latest: DataFrame, valid: DataFrame) -> DataFrame:
 
 def peer_comparison(latest: DataFrame, valid: DataFrame) -> DataFrame:
     rated = latest.where(F.col("average_rating").isNotNull())
-    per = with_order_totals(rated, valid, "left").withColumn(
-        "revenue", F.coalesce("revenue", F.lit(0).cast(MONEY_SUM)))
+    per = computed_once(with_order_totals(rated, valid, "left").withColumn(
+        "revenue", F.coalesce("revenue", F.lit(0).cast(MONEY_SUM))))
     # Cuisine means come from a partial aggregate joined back, so a large cuisine never sits in one task.
     means = per.groupBy(F.col("cuisine_type").alias("__cuisine")).agg(F.avg("average_rating").alias("__mean"))
     j = per.join(means, per.cuisine_type.eqNullSafe(means.__cuisine), "inner")
@@ -226,7 +226,7 @@ def restaurant_kpis_mart(latest: DataFrame, valid: DataFrame, year: int = 2024)
         F.count_if(hour.between(11, 14)).alias("lunch_orders"),
         F.count_if(hour.between(18, 21)).alias("dinner_orders"))
     r = latest.select("restaurant_id", "cnpj")
-    j = value_rank(r.join(per_key, r.cnpj == per_key.restaurant_key, "inner"), "revenue_year",
+    j = value_rank(computed_once(r.join(per_key, r.cnpj == per_key.restaurant_key, "inner")), "revenue_year",
                    descending=False, kind="percent_rank", out="__pr")
     pr = F.col("__pr")
     return j.select(

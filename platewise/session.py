@@ -14,7 +14,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SCALE_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -64,6 +64,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def computed_once(df: DataFrame) -> DataFrame:
+    """``df``, computed now and kept in the shared checkpoint folder, for later steps that read it several times."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A fresh, unique folder path under the checkpoint root for one run."""
     return "/".join([checkpoint_root(spark), "platewise", *parts, uuid.uuid4().hex])
