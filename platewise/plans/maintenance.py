@@ -10,23 +10,24 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platewise.functions.timestamps import parse_utc_timestamp, utc_wall
 from platewise.operators import change_log
 from platewise.operators.dedup import latest_per_key
-from platewise.operators.layout import compact, file_stats, footprint, table_footprint, write_clustered
+from platewise.operators.layout import compact, file_stats, footprint, write_clustered
 from platewise.operators.merge import merge_upsert
 from platewise.operators.quality import count_violations, rule_failures, schema_issue_frame, schema_issues
+from platewise.operators.ranking import top_k_per_group
 from platewise.plans.delivery import typed_orders_with_file
 from platewise.plans.inputs import load_latest_restaurants, load_valid_orders
 from platewise.session import work_path
-
-log = logging.getLogger(__name__)
 from platewise.sources.feeds import ORDER_FEED_SCHEMA, feed_path, read_feed
 from platewise.sources.files import read, write, write_partitioned
 
+log = logging.getLogger(__name__)
+
 
 # ---------------------------------------------------------------- merge
 
@@ -99,13 +100,9 @@ def export_for_consumers(spark: SparkSession, restaurants: DataFrame, target: st
     summary = kept.groupBy("cuisine_type").agg(F.count(F.lit(1)).alias("restaurants"),
                                                F.round(F.avg("average_rating"), 2).alias("avg_rating"))
     write(summary, f"{target}/cuisine_summary_csv", fmt="csv", mode="overwrite")
-    w = Window.partitionBy("cuisine_type").orderBy(F.col("average_rating").desc_nulls_last(),
-                                                   F.col("num_reviews").desc_nulls_last(), "restaurant_id")
-    # Filtering on the bare row number lets Spark keep only ``top`` rows per cuisine in each task
-    # before the shuffle (a partial window group limit), so a large cuisine moves only its leaders.
-    ranked = kept.select("cuisine_type", "restaurant_id", "average_rating", "num_reviews",
-                         F.row_number().over(w).alias("rank")).where(F.col("rank") <= top) \
-        .withColumn("rank", F.col("rank").cast("int"))
+    best_first = [F.col("average_rating").desc_nulls_last(), F.col("num_reviews").desc_nulls_last(), F.col("restaurant_id")]
+    ranked = top_k_per_group(kept.select("cuisine_type", "restaurant_id", "average_rating", "num_reviews"),
+                             ["cuisine_type"], best_first, top)
     write(ranked, f"{target}/top_per_cuisine", mode="overwrite")
     return spark.read.parquet(f"{target}/top_per_cuisine")
 
@@ -174,7 +171,15 @@ def table_restore(changes: DataFrame, target: str, version: int = 3) -> DataFram
     return commit.select("restaurant_id", change_log.CHANGE_TYPE, change_log.VERSION)
 
 
-def prune_history(changes: DataFrame, horizon: int = 6) -> DataFrame:
+def compare_versions(changes: DataFrame, old: int, new: int) -> DataFrame:
+    """What differs between two versions of the restaurant table, as change rows."""
+    return change_log.compare_versions(changes, ["restaurant_id"], old, new)
+
+
+def prune_history(changes: DataFrame, horizon: int = 6, dry_run: bool = False) -> DataFrame:
+    """The change rows after all up to ``horizon`` are folded; a dry run only counts those that would go."""
+    if dry_run:
+        return change_log.prune_dry_run(changes, horizon)
     return change_log.prune(changes, ["restaurant_id"], horizon) \
         .select("restaurant_id", change_log.CHANGE_TYPE, change_log.VERSION)
 
@@ -188,13 +193,6 @@ def compact_table(spark: SparkSession, source: str, target: str, target_file_byt
     return spark.read.parquet(target)
 
 
-def compaction_report(spark: SparkSession, source: str, target: str) -> DataFrame:
-    before = table_footprint(spark, source)
-    after = table_footprint(spark, target)
-    return spark.createDataFrame([(before[0], after[0], before[1], after[1])],
-                                 "files_before long, files_after long, bytes_before long, bytes_after long")
-
-
 CLUSTER_KEYS = ["restaurant_key", "driver_key"]
 
 

@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 from platewise.functions.bands import ORDER_VALUE_HISTOGRAM, band, customer_segment, order_value_band
 from platewise.functions.money import MONEY, MONEY_SUM, round_money
 from platewise.functions.timestamps import utc_date, utc_wall
-from platewise.operators.dedup import drop_exact_copies
+from platewise.operators.dedup import drop_exact_copies, latest_per_key
 from platewise.operators.quality import null_profile
+from platewise.operators.ranking import top_k_arrays
 from platewise.operators.sequences import exact_percentile, sequence_lag, sequence_lead
-from platewise.operators.dedup import latest_per_key
 from platewise.plans.inputs import load_valid_orders
 from platewise.sources.feeds import read_feed
 from platewise.sources.files import write_partitioned
@@ -220,3 +220,14 @@ def order_amount_outliers_job(spark: SparkSession, base: str, k: float = 2.0) ->
 
 def null_profile_job(spark: SparkSession, base: str, table: str = "order_feed") -> DataFrame:
     return null_profile(read_feed(spark, base, table))
+
+
+def largest_orders_by_restaurant(valid: DataFrame, top: int = 5) -> DataFrame:
+    """Per restaurant key, its largest orders as arrays of ids and amounts, largest first (ties: smaller id)."""
+    return top_k_arrays(valid.where(F.col("restaurant_key").isNotNull()), ["restaurant_key"],
+                        [F.desc("total_amount"), F.col("order_id")], top, ["order_id", "total_amount"]) \
+        .withColumnsRenamed({"order_id": "order_ids", "total_amount": "amounts"})
+
+
+def largest_orders_job(spark: SparkSession, base: str) -> DataFrame:
+    return largest_orders_by_restaurant(load_valid_orders(spark, base))

@@ -101,3 +101,10 @@ SELECT order_id, v.restaurant_key, total_amount, group_mean, group_stddev,
        abs(CAST(total_amount AS DOUBLE) - group_mean) / group_stddev AS z
 FROM v JOIN g ON v.restaurant_key = g.restaurant_key
 WHERE group_stddev > 0 AND abs(CAST(total_amount AS DOUBLE) - group_mean) / group_stddev > 2"""
+
+LARGEST_ORDERS_BY_RESTAURANT_SQL = rf"""
+SELECT restaurant_key, list(order_id ORDER BY total_amount DESC, order_id) AS order_ids,
+       list(total_amount ORDER BY total_amount DESC, order_id) AS amounts
+FROM (SELECT * FROM ({VALID_LATEST_SQL}) WHERE restaurant_key IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY restaurant_key ORDER BY total_amount DESC, order_id) <= 5)
+GROUP BY restaurant_key"""
