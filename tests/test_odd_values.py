@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from platewise.functions.timestamps import utc_hour
 from platewise.plans.drivers import driver_earnings_trend
 from platewise.sources.feeds import feed_path, read_feed
-from platewise.streaming.monitoring import bronze_orders_job, delivery_alerts_job
+from platewise.streaming.monitoring import bronze_orders_job
+from platewise.streaming.order_tables import delivery_alerts_job
 
 
 def test_hours_repeated_by_a_clock_change_stay_apart(spark):
