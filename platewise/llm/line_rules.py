Line rules: search boilerplate phrases in lower-case text

Symptom: op4_quality_rules took 691 CPU seconds a GB, nearly all of them in Python.
Evidence: on 12,000 documents the search for boilerplate phrases took 15.7 of 20.2 s. A pattern that ignores case tries every phrase at every letter.
Fix: each line is folded to lower case first and searched by a pattern that minds case. Letters that count as an i or s when case is ignored, such as the dotless i, are folded too, so the same phrases are found.
Effect: at 0.6 GB of input CPU 749 -> 446 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 65 -> 35 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 6294 -> 3242 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 149 -> 82 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 350 -> 247 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 31 -> 22 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -28,11 +28,11 @@ SYMBOLS = "#*$%&|<>"
 SENTENCE_ENDS = tuple(".!?…:;\"'”’»)。！？")
 SEPARATORS = frozenset(["|", ">", ">>", "»", "«", "•", "·", "/", "::", "→"])
 NOISY_END = re.compile(r"(?:[#*$%&|<>~^=_+]|[!?]{2}|[^\w\s.]{3})(?!\S)")
-BOILERPLATE = re.compile(
+BOILERPLATE = re.compile(  # for folded text: a search that ignores case tries every phrase at every letter
     r"all rights reserved|licen[sc]ed under|released under the|©|\(c\) \d{4}|copyright"
     r"|privacy policy|terms of (?:use|service)|cookies? (?:policy|settings)|we use cookies|accept (?:all )?cookies"
     r"|sign up|log ?in|subscribe|newsletter|click here|read more|share (?:this|on)|follow us"
-    r"|enable javascript|page not found|lorem ipsum", re.IGNORECASE)
+    r"|enable javascript|page not found|lorem ipsum")
 
 MEASURES = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
             "base_failed boolean, lost_words long, clean_text string, kept boolean")
@@ -50,6 +50,11 @@ def repeated_words(words: list[bytes]) -> int:
     return sum(inside)
 
 
+def folded(text: str) -> str:
+    """Lower case, with the letters that equal an i or s when case is ignored written as these."""
+    return text.replace("İ", "i").replace("ı", "i").replace("ſ", "s").lower()
+
+
 def line_fails(line: str) -> bool:
     """Whether a line breaks the punctuation, navigation or boilerplate rule; empty lines never do."""
     words = line.split()
@@ -61,7 +66,7 @@ def line_fails(line: str) -> bool:
         return True
     if 5 * sum(map(SEPARATORS.__contains__, words)) >= len(words):
         return True
-    phrases = len(BOILERPLATE.findall(line))
+    phrases = len(BOILERPLATE.findall(folded(line)))
     return phrases > 0 and phrases * WORDS_PER_PHRASE >= len(words)
 
 

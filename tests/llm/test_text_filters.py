@@ -2,12 +2,15 @@
 
 import math
 import random
+import re
+import string
+import sys
 from collections import Counter
 
 import pytest
 from pyspark.sql import Row
 
-from platewise.llm.line_rules import apply_line_rules, keep_clean, line_fails, measure, repeated_words
+from platewise.llm.line_rules import BOILERPLATE, apply_line_rules, folded, keep_clean, line_fails, measure, repeated_words
 from platewise.llm.quality import fit_quality_model, score_quality
 from platewise.llm.url_filter import fit_url_model, judge_urls, log_ratios
 
@@ -33,6 +36,19 @@ def test_single_lines(line, fails):
     assert line_fails(line) == fails
 
 
+def test_phrases_are_found_in_any_case():
+    """The search is for folded text, which holds a letter a to z wherever a search that ignores case finds one."""
+    assert not BOILERPLATE.flags & re.IGNORECASE
+    characters = "".join(map(chr, range(sys.maxunicode + 1)))
+    lower = folded(characters)
+    assert len(lower) == len(characters)
+    for letter in string.ascii_lowercase:
+        same = {characters[found.start()] for found in re.finditer(letter, lower)}
+        assert same == set(re.findall(letter, characters, re.IGNORECASE))
+    for phrase in ("SİGN UP", "ſubscrıbe", "Clic\u212a Here", "(C) ١٩٩٩", "©", "Licenſed Under"):
+        assert line_fails(f"The {phrase} is here today.") and not line_fails("The river is here today.")
+
+
 def test_texts_that_lose_most_lines_are_rejected():
     menu = "\n".join(f"Home {n} | News {n} | About {n} | Contact {n}" for n in range(30))
     assert measure(PROSE)[-1] and measure(PROSE + "\nHome | News")[-2] == PROSE
